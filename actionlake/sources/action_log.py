@@ -57,11 +57,13 @@ def _typed_fields(null_token: str) -> list[Column]:
     out: list[Column] = []
     for i, name in enumerate(ACTION_FIELDS):
         raw = _field(i)
+        # Values were checked by the line flag; try_cast keeps the projection
+        # safe even where the optimizer evaluates it next to that check.
         if name in ("click_category_id", "click_product_id"):
-            value = raw.cast("bigint")
+            value = raw.try_cast("bigint")
             col = F.when(value != -1, value)
         elif name in ACTION_NUMERIC_FIELDS:
-            col = raw.cast("bigint")
+            col = raw.try_cast("bigint")
         elif name in ACTION_LIST_FIELDS:
             col = java_split(_nullable(raw, null_token), ",")
         else:
