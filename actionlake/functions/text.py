@@ -14,22 +14,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def quote_regex(literal: str) -> str:
-    """A Java regular expression that matches ``literal`` exactly."""
-    if "\\E" in literal:
-        return "".join(f"\\x{{{ord(ch):x}}}" for ch in literal)
-    return f"\\Q{literal}\\E"
+# Characters with a meaning in Java regular expressions.
+_REGEX_META = set(".$|()[]{}^?*+\\")
 
 
-def strip_trailing(col: Column, sep: str) -> Column:
-    """``col`` without any run of ``sep`` at its very end.
+def split_pattern(sep: str) -> str:
+    """A Java regular expression that matches the literal ``sep``.
 
-    ``\\z`` anchors at the true end of the input; ``$`` would also match before a
-    final line terminator and leave a trailing ``\\r`` behind.
+    A single ordinary character (or a backslash and a non-alphanumeric one) is
+    kept in the form that ``String.split`` handles without compiling a regular
+    expression, which is the difference between a fast and a slow split.
     """
-    if sep == " ":
-        return F.rtrim(col)
-    return F.regexp_replace(col, f"(?:{quote_regex(sep)})+\\z", "")
+    if len(sep) == 1:
+        return "\\" + sep if sep in _REGEX_META else sep
+    return "".join(f"\\x{{{ord(ch):x}}}" for ch in sep)
+
+
+def strip_trailing(col: Column, sep: str) -> Column:
+    """``col`` without any run of ``sep`` at its very end."""
+    if len(sep) == 1:
+        return F.rtrim(col, F.lit(sep))
+    return F.regexp_replace(col, f"(?:{split_pattern(sep)})+\\z", "")
 
 
 def java_split(col: Column, sep: str) -> Column:
@@ -44,13 +49,13 @@ def java_split(col: Column, sep: str) -> Column:
         F.when(col.isNull(), F.lit(None))
         .when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, quote_regex(sep), -1))
+        .otherwise(F.split(stripped, split_pattern(sep), -1))
     )
 
 
 def split_keep_all(col: Column, sep: str) -> Column:
     """Split ``col`` on the literal ``sep``, keeping every empty token."""
-    return F.split(col, quote_regex(sep), -1)
+    return F.split(col, split_pattern(sep), -1)
 
 
 def line_tokens(line: Column) -> Column:

@@ -45,12 +45,44 @@ def _nullable(col: Column, null_token: str) -> Column:
     return F.when(col != null_token, col)
 
 
-def _flag_lines(lines: DataFrame, line_col: str, delimiter: str) -> DataFrame:
-    fields = split_keep_all(F.col(line_col), delimiter)
-    ok = F.size(F.col(_FIELDS)) >= len(ACTION_FIELDS)
+def _shape_regex(delimiter: str) -> str:
+    """One anchored pattern for a good line: 13 fields, numbers where numbers belong."""
+    d = f"\\x{{{ord(delimiter):x}}}"
+    parts = [SIGNED_NUMBER if name in ACTION_NUMERIC_FIELDS else f"[^{d}]*" for name in ACTION_FIELDS]
+    return "^" + d.join(parts) + f"(?:{d}[\\s\\S]*)?\\z"
+
+
+# Digits of a number in the shape check; range is checked separately.
+SIGNED_NUMBER = "-?[0-9]+"
+
+
+def _exact_check(line: Column, delimiter: str) -> Column:
+    fields = split_keep_all(line, delimiter)
+    ok = F.size(fields) >= len(ACTION_FIELDS)
     for name in ACTION_NUMERIC_FIELDS:
-        ok = ok & is_strict_long(_field(ACTION_FIELDS.index(name)))
-    return lines.withColumn(_FIELDS, fields).withColumn(_OK, F.coalesce(ok, F.lit(False)))
+        ok = ok & is_strict_long(F.get(fields, ACTION_FIELDS.index(name)))
+    return F.coalesce(ok, F.lit(False))
+
+
+def _line_ok(line: Column, delimiter: str) -> Column:
+    """Whether a line parses, evaluated with one pattern match for almost every line.
+
+    Numbers of up to 18 digits always fit a bigint, so only a line holding a run of
+    19 or more digits is split and range-checked field by field.
+    """
+    if len(delimiter) != 1:
+        return _exact_check(line, delimiter)
+    return (
+        F.when(line.isNull() | ~line.rlike(_shape_regex(delimiter)), F.lit(False))
+        .when(~line.rlike("[0-9]{19}"), F.lit(True))
+        .otherwise(_exact_check(line, delimiter))
+    )
+
+
+def _flag_lines(lines: DataFrame, line_col: str, delimiter: str) -> DataFrame:
+    return lines.withColumn(_OK, _line_ok(F.col(line_col), delimiter)).withColumn(
+        _FIELDS, split_keep_all(F.col(line_col), delimiter)
+    )
 
 
 def _typed_fields(null_token: str) -> list[Column]:
