@@ -153,3 +153,24 @@ def merge_counts(parts: list[DataFrame], keys: tuple[str, ...], value: str = "n"
     for part in parts[1:]:
         merged = merged.unionByName(part)
     return merged.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+
+
+def top_sessions_per_category(df: DataFrame, categories: DataFrame, k: int = 10) -> DataFrame:
+    """For each category of ``categories``, the ``k`` sessions with the most clicks on it.
+
+    ``categories`` is a small table of ``category_id`` (the top-k report), so it is
+    broadcast to filter the clicks in the scan stage.  Clicks are counted per
+    (category, session) with a partial aggregate; a window group limit keeps the
+    best ``k`` sessions per category in each task before the final ranking.
+    Ties are broken by session id ascending.  Columns: category_id, rank,
+    session_id, clicks.
+    """
+    click = F.col("click_category_id")
+    clicks = df.where(click != -1).select(click.cast("string").alias("category_id"), "session_id")
+    chosen = F.broadcast(categories.select("category_id"))
+    per_session = clicks.join(chosen, "category_id", "left_semi").groupBy("category_id", "session_id").agg(
+        F.count(F.lit(1)).alias("clicks")
+    )
+    w = Window.partitionBy("category_id").orderBy(F.col("clicks").desc(), F.col("session_id").asc())
+    ranked = per_session.withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= k).select("category_id", "rank", "session_id", "clicks")

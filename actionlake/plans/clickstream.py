@@ -66,6 +66,25 @@ CATEGORY_FUNNEL_SQL = funnel_sql(VISIT_ACTION_CLASSIFIED)
 TOP_CATEGORIES_SQL = top3_sql(CATEGORY_FUNNEL_SQL)
 
 
+def top_sessions_per_top_category(spark: SparkSession, folder: str) -> DataFrame:
+    """For each of the three best categories, the ten sessions with the most clicks on it."""
+    actions = visit_actions(spark, folder)
+    top3 = cs.top_categories(cs.category_funnel(actions), 3)
+    return cs.top_sessions_per_category(actions, top3, 10)
+
+
+TOP_SESSIONS_PER_TOP_CATEGORY_SQL = f"""
+WITH top3 AS ({TOP_CATEGORIES_SQL}),
+per AS (
+  SELECT CAST(click_category_id AS VARCHAR) AS category_id, session_id, CAST(count(*) AS BIGINT) AS clicks
+  FROM visit_action WHERE click_category_id <> -1
+    AND CAST(click_category_id AS VARCHAR) IN (SELECT category_id FROM top3)
+  GROUP BY ALL)
+SELECT category_id, CAST(rank AS INTEGER) AS rank, session_id, clicks FROM (
+  SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY clicks DESC, session_id ASC) AS rank FROM per)
+WHERE rank <= 10"""
+
+
 def category_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
     """Click, order and pay counts for every category, stored as a Parquet table."""
     out = work_dir(spark, "category_funnel")

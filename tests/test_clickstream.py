@@ -178,3 +178,13 @@ def test_top_per_city_ranks_with_text_tie_break(spark):
     city3 = [r for r in got if r[0] == 3]
     assert [r[2] for r in city3] == ["12", ""]
     assert all(1 <= r[1] <= 3 for r in got)
+
+
+def test_top_sessions_per_category_ranks_by_clicks_then_session(spark):
+    base = dict(zip(ACTION_FIELDS, ["2024-03-01", 1, "s", 1, "t", None, -1, -1, None, None, None, None, 1]))
+    specs = [("b", 7), ("b", 7), ("a", 7), ("c", 7), ("c", 7), ("z", 8), ("a", 9), ("a", -1)]
+    rows = [tuple(dict(base, session_id=s, click_category_id=c)[f] for f in ACTION_FIELDS) for s, c in specs]
+    df = spark.createDataFrame(rows, VISIT_ACTION)
+    cats = spark.createDataFrame([("7",), ("8",)], "category_id string")
+    got = [tuple(r) for r in cs.top_sessions_per_category(df, cats, 2).orderBy("category_id", "rank").collect()]
+    assert got == [("7", 1, "b", 2), ("7", 2, "c", 2), ("8", 1, "z", 1)]

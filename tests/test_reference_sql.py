@@ -19,6 +19,10 @@ JOBS = {
     "classify_actions": (clickstream.classify_actions, clickstream.CLASSIFY_ACTIONS_SQL),
     "top_categories": (clickstream.top_categories, clickstream.TOP_CATEGORIES_SQL),
     "top_categories_per_city": (clickstream.top_categories_per_city, clickstream.TOP_CATEGORIES_PER_CITY_SQL),
+    "top_sessions_per_top_category": (
+        clickstream.top_sessions_per_top_category,
+        clickstream.TOP_SESSIONS_PER_TOP_CATEGORY_SQL,
+    ),
     "category_funnel_daily": (clickstream.category_funnel_daily, clickstream.CATEGORY_FUNNEL_DAILY_SQL),
     "merge_daily_funnels": (clickstream.merge_daily_funnels, clickstream.MERGE_DAILY_FUNNELS_SQL),
     "dau_stream": (streams.dau_stream, streams.DAU_STREAM_SQL),
