@@ -123,3 +123,16 @@ def test_approximate_daily_devices_within_five_percent(spark):
     approx = {r.day: r.n for r in act.active_devices_approx(df, ("day",), "n").collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def test_retention_counts_returning_devices(spark):
+    pairs = spark.createDataFrame(
+        [("2024-01-01", "a"), ("2024-01-02", "a"), ("2024-01-04", "a"), ("2024-01-08", "a"),
+         ("2024-01-01", "b"), ("2024-01-31", "b"), ("2024-02-01", "b")],
+        "log_date string, mid string",
+    )
+    got = {r.log_date: tuple(r)[1:] for r in act.retention(pairs).collect()}
+    assert got["2024-01-01"] == (2, 1, 1, 1)
+    assert got["2024-01-31"] == (1, 1, 0, 0)  # crosses a month end
+    assert got["2024-01-04"] == (1, 0, 0, 0)
+    assert len(got) == 6

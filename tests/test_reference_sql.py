@@ -39,6 +39,7 @@ JOBS = {
     "dau_by_channel": (activity.dau_by_channel, activity.DAU_BY_CHANNEL_SQL),
     "dau_by_os_version": (activity.dau_by_os_version, activity.DAU_BY_OS_VERSION_SQL),
     "new_devices_daily": (activity.new_devices_daily, activity.NEW_DEVICES_DAILY_SQL),
+    "dau_retention": (activity.dau_retention, activity.DAU_RETENTION_SQL),
     "project_map": (dataflow.project_map, dataflow.PROJECT_MAP_SQL),
     "project_columns": (dataflow.project_columns, dataflow.PROJECT_COLUMNS_SQL),
     "filter_rows": (dataflow.filter_rows, dataflow.FILTER_ROWS_SQL),
@@ -86,3 +87,24 @@ def test_job_matches_reference_sql(spark, duck, sf001, name):
         assert rows == ref
     else:
         assert collections.Counter(rows) == collections.Counter(ref)
+
+
+def test_approximate_dau_within_five_percent(spark, sf001):
+    exact = {r.log_date: r.dau for r in activity.dau_daily_counts(spark, sf001).collect()}
+    approx = {r.log_date: r.dau_estimate for r in activity.dau_approx(spark, sf001).collect()}
+    assert exact.keys() == approx.keys()
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def test_key_by_pairs_every_row(spark, duck, sf001):
+    got = collections.Counter((r.key.city_id, r.key.page_id, r.value) for r in dataflow.key_by(spark, sf001).collect())
+    ref = collections.Counter((c, p, 1) for c, p in duck.execute("SELECT city_id, page_id FROM visit_action").fetchall())
+    assert got == ref
+
+
+def test_partition_tag_covers_every_row_once(spark, sf001):
+    rows = dataflow.partition_tag(spark, sf001).collect()
+    n = spark.read.parquet(f"{sf001}/num_lists.parquet").rdd.getNumPartitions()
+    ids = [r.list_id for r in rows]
+    assert len(ids) == len(set(ids)) == spark.read.parquet(f"{sf001}/num_lists.parquet").count()
+    assert all(0 <= r.part_index < n for r in rows)
