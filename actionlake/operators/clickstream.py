@@ -174,3 +174,20 @@ def top_sessions_per_category(df: DataFrame, categories: DataFrame, k: int = 10)
     w = Window.partitionBy("category_id").orderBy(F.col("clicks").desc(), F.col("session_id").asc())
     ranked = per_session.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select("category_id", "rank", "session_id", "clicks")
+
+
+def top_products_per_group(df: DataFrame, by: tuple[str, ...], k: int = 3) -> DataFrame:
+    """The ``k`` most-clicked products within each ``by`` group, with ``rank`` 1..k.
+
+    Clicks are counted per (group, product) with a partial aggregate; ties are
+    broken by product id ascending.  Columns: ``*by``, rank, click_product_id, clicks.
+    """
+    product = F.col("click_product_id")
+    counts = (
+        df.where((F.col("click_category_id") != -1) & (product != -1))
+        .groupBy(*by, "click_product_id")
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )
+    w = Window.partitionBy(*by).orderBy(F.col("clicks").desc(), product.asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= k).select(*by, "rank", "click_product_id", "clicks")

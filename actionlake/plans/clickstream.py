@@ -85,6 +85,19 @@ SELECT category_id, CAST(rank AS INTEGER) AS rank, session_id, clicks FROM (
 WHERE rank <= 10"""
 
 
+def top_products_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most-clicked products in each city."""
+    return cs.top_products_per_group(visit_actions(spark, folder), ("city_id",), 3)
+
+
+TOP_PRODUCTS_PER_CITY_SQL = """
+SELECT city_id, CAST(rank AS INTEGER) AS rank, click_product_id, clicks FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_id ORDER BY clicks DESC, click_product_id ASC) AS rank
+  FROM (SELECT city_id, click_product_id, CAST(count(*) AS BIGINT) AS clicks FROM visit_action
+        WHERE click_category_id <> -1 AND click_product_id <> -1 GROUP BY ALL))
+WHERE rank <= 3"""
+
+
 def category_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
     """Click, order and pay counts for every category, stored as a Parquet table."""
     out = work_dir(spark, "category_funnel")
