@@ -109,13 +109,24 @@ def parse_action_lines(
     line_col: str = "line",
     keep: tuple[str, ...] = ("path", "line_no"),
     dialect: tuple[str, str] = TAB_DIALECT,
+    on_bad: str = "skip",
 ) -> DataFrame:
     """Typed action records of the good lines, with the ``keep`` columns in front.
 
-    ``dialect`` is ``(delimiter, null_token)``.
+    ``dialect`` is ``(delimiter, null_token)``.  ``on_bad="skip"`` leaves bad lines
+    out (see :func:`reject_action_lines` to keep them); ``on_bad="raise"`` fails
+    the job on the first bad line, naming it.
     """
     delimiter, null_token = dialect
     flagged = _flag_lines(lines, line_col, delimiter)
+    if on_bad == "raise":
+        # The check rides on a returned column, so column pruning cannot drop it.
+        first, *rest = _typed_fields(null_token)
+        error = F.raise_error(F.concat(F.lit("bad action line: "), F.col(line_col)))
+        checked = F.when(~F.col(_OK), error).otherwise(first).alias(ACTION_FIELDS[0])
+        return flagged.select(*keep, checked, *rest)
+    if on_bad != "skip":
+        raise ValueError("on_bad must be 'skip' or 'raise'")
     return flagged.where(F.col(_OK)).select(*keep, *_typed_fields(null_token))
 
 

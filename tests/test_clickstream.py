@@ -188,3 +188,12 @@ def test_top_sessions_per_category_ranks_by_clicks_then_session(spark):
     cats = spark.createDataFrame([("7",), ("8",)], "category_id string")
     got = [tuple(r) for r in cs.top_sessions_per_category(df, cats, 2).orderBy("category_id", "rank").collect()]
     assert got == [("7", 1, "b", 2), ("7", 2, "c", 2), ("8", 1, "z", 1)]
+
+
+def test_strict_mode_fails_on_a_bad_line(spark):
+    import pytest
+
+    good = action(click=4, cprod=1)
+    assert parse_action_lines(lines_df(spark, [good]), on_bad="raise").count() == 1
+    with pytest.raises(Exception, match="bad action line"):
+        parse_action_lines(lines_df(spark, [good, "short\tline"]), on_bad="raise").collect()
