@@ -14,13 +14,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings for large inputs: adaptive execution re-plans joins and coalesces
-# small shuffle partitions at run time, and splits skewed join partitions.
+# Settings for large inputs.  Shuffles start with many partitions, and adaptive
+# execution coalesces them to about the advisory size at run time, so the same
+# setting serves a small day and a 100 TB back-fill.  Adaptive execution also
+# re-plans joins by measured size and splits skewed join partitions.
 SCALE_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.shuffle.partitions": "4000",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
