@@ -191,3 +191,50 @@ def top_products_per_group(df: DataFrame, by: tuple[str, ...], k: int = 3) -> Da
     w = Window.partitionBy(*by).orderBy(F.col("clicks").desc(), product.asc())
     ranked = counts.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select(*by, "rank", "click_product_id", "clicks")
+
+
+def page_jumps(df: DataFrame, pieces: int | None = None) -> DataFrame:
+    """Consecutive page pairs within each session: ``(from_page, to_page)``, one row per jump.
+
+    Actions are ordered by ``action_time`` then ``page_id`` (rows equal in both are
+    interchangeable).  A range partition on ``(session_id, action_time, page_id)``
+    cuts every session, a crawler's included, into consecutive pieces of about
+    equal size, so no task holds a whole hot session.  Pairs inside a piece come
+    from ``lag``; the pair across two pieces joins the last page of one piece to the
+    first page of the next piece of the same session, found with ``lead`` over a
+    table of one row per (session, piece).
+    """
+    keys = ("session_id", "action_time", "page_id")
+    actions = df.select(*keys)
+    ranged = (actions.repartitionByRange(pieces, *keys) if pieces else actions.repartitionByRange(*keys)).withColumn(
+        "_piece", F.spark_partition_id()
+    )
+    order = (F.col("action_time"), F.col("page_id"))
+    inside = Window.partitionBy("session_id", "_piece").orderBy(*order)
+    inner = (
+        ranged.select(F.lag("page_id").over(inside).alias("from_page"), F.col("page_id").alias("to_page"))
+        .where(F.col("from_page").isNotNull())
+    )
+    ends = ranged.groupBy("session_id", "_piece").agg(
+        F.min_by("page_id", F.struct(*order)).alias("_first"),
+        F.max_by("page_id", F.struct(*order)).alias("_last"),
+    )
+    across = Window.partitionBy("session_id").orderBy("_piece")
+    boundary = (
+        ends.select(F.col("_last").alias("from_page"), F.lead("_first").over(across).alias("to_page"))
+        .where(F.col("to_page").isNotNull())
+    )
+    return inner.unionByName(boundary)
+
+
+def page_jump_rates(df: DataFrame, pieces: int | None = None) -> DataFrame:
+    """Share of visits to a page followed directly by a visit to another page in the same session.
+
+    Columns: from_page, to_page, jumps (count of the pair), from_visits (all
+    visits of ``from_page``) and rate = jumps / from_visits.
+    """
+    jumps = page_jumps(df, pieces).groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("jumps"))
+    visits = df.groupBy(F.col("page_id").alias("from_page")).agg(F.count(F.lit(1)).alias("from_visits"))
+    return jumps.join(visits, "from_page").select(
+        "from_page", "to_page", "jumps", "from_visits", (F.col("jumps") / F.col("from_visits")).alias("rate")
+    )

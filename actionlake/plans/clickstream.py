@@ -98,6 +98,22 @@ SELECT city_id, CAST(rank AS INTEGER) AS rank, click_product_id, clicks FROM (
 WHERE rank <= 3"""
 
 
+def page_jump_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page pair: how often a visit to the first page is directly followed by the second."""
+    return cs.page_jump_rates(visit_actions(spark, folder))
+
+
+PAGE_JUMP_RATES_SQL = """
+WITH o AS (
+  SELECT page_id AS to_page,
+    lag(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS from_page
+  FROM visit_action),
+j AS (SELECT from_page, to_page, CAST(count(*) AS BIGINT) AS jumps FROM o WHERE from_page IS NOT NULL GROUP BY ALL),
+v AS (SELECT page_id AS from_page, CAST(count(*) AS BIGINT) AS from_visits FROM visit_action GROUP BY 1)
+SELECT j.from_page, j.to_page, j.jumps, v.from_visits, j.jumps / v.from_visits AS rate
+FROM j JOIN v USING (from_page)"""
+
+
 def category_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
     """Click, order and pay counts for every category, stored as a Parquet table."""
     out = work_dir(spark, "category_funnel")

@@ -24,6 +24,7 @@ JOBS = {
         clickstream.TOP_SESSIONS_PER_TOP_CATEGORY_SQL,
     ),
     "top_products_per_city": (clickstream.top_products_per_city, clickstream.TOP_PRODUCTS_PER_CITY_SQL),
+    "page_jump_rates": (clickstream.page_jump_rates, clickstream.PAGE_JUMP_RATES_SQL),
     "category_funnel_daily": (clickstream.category_funnel_daily, clickstream.CATEGORY_FUNNEL_DAILY_SQL),
     "merge_daily_funnels": (clickstream.merge_daily_funnels, clickstream.MERGE_DAILY_FUNNELS_SQL),
     "dau_stream": (streams.dau_stream, streams.DAU_STREAM_SQL),

@@ -85,3 +85,28 @@ def test_funnel_with_a_hot_category_aggregates_before_the_shuffle(spark):
     assert sum(got.values()) == 3000
     plan = funnel._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
+
+
+def test_page_jumps_across_range_pieces_match_a_model(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up sessions; "hot" holds a third of the rows, times repeat so ties occur.
+    rows = []
+    for i in range(3000):
+        s = "hot" if i % 3 == 0 else f"s{i % 97}"
+        rows.append((s, f"2024-03-01 10:{rng.randint(0, 59):02d}:{rng.randint(0, 59):02d}", rng.randint(1, 5)))
+    df = spark.createDataFrame(rows, "session_id string, action_time string, page_id long")
+    by = collections.defaultdict(list)
+    for s, t, p in rows:
+        by[s].append((t, p))
+    model = collections.Counter()
+    for seq in by.values():
+        seq.sort()
+        model.update((a[1], b[1]) for a, b in zip(seq, seq[1:]))
+    for pieces in (1, 5, 16):
+        got = collections.Counter((r.from_page, r.to_page) for r in cs.page_jumps(df, pieces).collect())
+        assert got == model
+    rates = {(r.from_page, r.to_page): r.rate for r in cs.page_jump_rates(df, 4).collect()}
+    visits = collections.Counter(p for _, _, p in rows)
+    assert rates == {k: v / visits[k[0]] for k, v in model.items()}
