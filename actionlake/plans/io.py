@@ -53,13 +53,14 @@ SELECT CASE WHEN regexp_full_match(json_extract_string(value, '$.id'), '-?[0-9]+
 FROM user_json WHERE json_valid(value) AND json_type(value) = 'OBJECT'"""
 
 
-def show_json(spark: SparkSession, path: str) -> DataFrame:
+def show_json(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """JSON lines read with an inferred schema, nested values rendered as JSON text.
 
     Inference sorts columns by name and reads integers as bigint; malformed lines
-    appear in ``_corrupt_record``.
+    appear in ``_corrupt_record``.  ``sampling_ratio`` below 1 infers from a share
+    of the lines, which saves a full pass over large inputs.
     """
-    df = files.read_json(spark, path)
+    df = files.read_json(spark, path, sampling_ratio=sampling_ratio)
     cols = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")

@@ -61,14 +61,20 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+def read_json(
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, sampling_ratio: float = 1.0
+) -> DataFrame:
     """JSON lines.  Without a schema it is inferred: columns sorted by name, integers as bigint.
 
-    Malformed lines are kept in ``_corrupt_record`` rather than failing the read.
+    Inference is a full pass over the input unless ``sampling_ratio`` is below 1,
+    which infers from that share of the lines.  Malformed lines are kept in
+    ``_corrupt_record`` rather than failing the read.
     """
     reader = spark.read.option("mode", "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
+    elif sampling_ratio < 1.0:
+        reader = reader.option("samplingRatio", sampling_ratio)
     return reader.json(path)
 
 
