@@ -99,8 +99,9 @@ def import_steals_jdbc(
     """Read the steal table over JDBC in parallel ``f_id`` ranges and store it as Parquet.
 
     ``f_id`` is 32 hex digits, so ranges split on its leading ``prefix_digits``
-    hex digits: ``16 ** prefix_digits`` tasks, plus one for ids outside the hex
-    alphabet and one for null ids.
+    hex digits: ``16 ** prefix_digits`` ranges, the first and last open-ended so
+    that any id falls in exactly one, plus one task for null ids.  Raise
+    ``prefix_digits`` for large tables: 2 gives 257 parallel reads.
     """
     preds = range_predicates("f_id", hex_prefix_boundaries(prefix_digits))
     df = read_jdbc(spark, url, table, user=user, password=password, predicates=preds)
