@@ -23,11 +23,11 @@ from actionlake.sources.action_log import TAB_DIALECT, parse_action_lines, rejec
 from actionlake.sources.files import read_table, write_parquet
 
 
-def visit_actions(spark: SparkSession, folder: str) -> DataFrame:
+def _visit_actions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "visit_action")
 
 
-def action_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _action_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "action_lines")
 
 
@@ -36,7 +36,7 @@ def action_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_actions(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (action row, category it names) with the action label."""
-    return cs.classify_actions(visit_actions(spark, folder), keep=("user_id", "session_id", "action_time")).select(
+    return cs.classify_actions(_visit_actions(spark, folder), keep=("user_id", "session_id", "action_time")).select(
         "user_id", "session_id", "action_time", "action", "category_id"
     )
 
@@ -48,7 +48,7 @@ SELECT user_id, session_id, action_time, action, unnest(ids) AS category_id FROM
 
 def category_action_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(category_id, action, n)`` in one pass over the typed log."""
-    return cs.category_action_counts(visit_actions(spark, folder))
+    return cs.category_action_counts(_visit_actions(spark, folder))
 
 
 CATEGORY_ACTION_COUNTS_SQL = f"""
@@ -59,7 +59,7 @@ FROM (SELECT action, unnest(ids) AS category_id FROM c WHERE action IS NOT NULL)
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The three best categories by clicks, then orders, then payments."""
-    return cs.top_categories(cs.category_funnel(visit_actions(spark, folder)), 3)
+    return cs.top_categories(cs.category_funnel(_visit_actions(spark, folder)), 3)
 
 
 CATEGORY_FUNNEL_SQL = funnel_sql(VISIT_ACTION_CLASSIFIED)
@@ -68,7 +68,7 @@ TOP_CATEGORIES_SQL = top3_sql(CATEGORY_FUNNEL_SQL)
 
 def top_sessions_per_top_category(spark: SparkSession, folder: str) -> DataFrame:
     """For each of the three best categories, the ten sessions with the most clicks on it."""
-    actions = visit_actions(spark, folder)
+    actions = _visit_actions(spark, folder)
     top3 = cs.top_categories(cs.category_funnel(actions), 3)
     return cs.top_sessions_per_category(actions, top3, 10)
 
@@ -87,7 +87,7 @@ WHERE rank <= 10"""
 
 def top_products_per_city(spark: SparkSession, folder: str) -> DataFrame:
     """The three most-clicked products in each city."""
-    return cs.top_products_per_group(visit_actions(spark, folder), ("city_id",), 3)
+    return cs.top_products_per_group(_visit_actions(spark, folder), ("city_id",), 3)
 
 
 TOP_PRODUCTS_PER_CITY_SQL = """
@@ -100,7 +100,7 @@ WHERE rank <= 3"""
 
 def page_jump_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per page pair: how often a visit to the first page is directly followed by the second."""
-    return cs.page_jump_rates(visit_actions(spark, folder))
+    return cs.page_jump_rates(_visit_actions(spark, folder))
 
 
 PAGE_JUMP_RATES_SQL = """
@@ -117,13 +117,13 @@ FROM j JOIN v USING (from_page)"""
 def category_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
     """Click, order and pay counts for every category, stored as a Parquet table."""
     out = work_dir(spark, "category_funnel")
-    write_parquet(cs.category_funnel(visit_actions(spark, folder)), out)
+    write_parquet(cs.category_funnel(_visit_actions(spark, folder)), out)
     return spark.read.parquet(out)
 
 
 def top_categories_per_city(spark: SparkSession, folder: str) -> DataFrame:
     """The three best categories within each city, ranked 1..3."""
-    funnel = cs.category_funnel(visit_actions(spark, folder), by=("city_id",))
+    funnel = cs.category_funnel(_visit_actions(spark, folder), by=("city_id",))
     return cs.top_categories_per_group(funnel, ("city_id",), 3)
 
 
@@ -137,7 +137,7 @@ WHERE rank <= 3"""
 
 def category_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Funnel per filing day (the row's ``date``) and category."""
-    return cs.category_funnel(visit_actions(spark, folder), by=("date",))
+    return cs.category_funnel(_visit_actions(spark, folder), by=("date",))
 
 
 CATEGORY_FUNNEL_DAILY_SQL = funnel_sql(VISIT_ACTION_CLASSIFIED, by="date")
@@ -150,7 +150,7 @@ def merge_daily_funnels(spark: SparkSession, folder: str) -> DataFrame:
     built in a single pass; the merge is the same code that merges partial
     tables computed by separate runs.
     """
-    daily = cs.category_action_counts(visit_actions(spark, folder), by=("date",))
+    daily = cs.category_action_counts(_visit_actions(spark, folder), by=("date",))
     return cs.merge_counts([daily.drop("date")], ("category_id", "action"))
 
 
@@ -162,12 +162,12 @@ MERGE_DAILY_FUNNELS_SQL = CATEGORY_ACTION_COUNTS_SQL
 
 def action_lines_parsed(spark: SparkSession, folder: str) -> DataFrame:
     """Typed 13-field records of the good tab-separated log lines."""
-    return parse_action_lines(action_lines(spark, folder))
+    return parse_action_lines(_action_lines(spark, folder))
 
 
 def action_lines_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines that cannot be parsed, with their position and text."""
-    return reject_action_lines(action_lines(spark, folder))
+    return reject_action_lines(_action_lines(spark, folder))
 
 
 def top_categories_of_lines(
@@ -188,7 +188,7 @@ def top_categories_of_lines(
 
 def top_categories_from_log(spark: SparkSession, folder: str) -> DataFrame:
     """Top three categories of the raw tab-separated log, bad lines set aside."""
-    return top_categories_of_lines(spark, action_lines(spark, folder), "top_categories_from_log")
+    return top_categories_of_lines(spark, _action_lines(spark, folder), "top_categories_from_log")
 
 
 def _action_lines_sql(source: str, sep: str, null: str) -> str:

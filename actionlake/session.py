@@ -32,7 +32,11 @@ SCALE_CONF = {
 
 
 def build_session(app_name: str = "actionlake", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with :data:`SCALE_CONF` and any extra ``conf`` settings."""
+    """A session with :data:`SCALE_CONF` and any extra ``conf`` settings.
+
+    If a session is already running in this process, it is returned with these
+    settings applied to it.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
