@@ -199,29 +199,38 @@ def page_jumps(df: DataFrame, pieces: int | None = None) -> DataFrame:
     Actions are ordered by ``action_time`` then ``page_id`` (rows equal in both are
     interchangeable).  A range partition on ``(session_id, action_time, page_id)``
     cuts every session, a crawler's included, into consecutive pieces of about
-    equal size, so no task holds a whole hot session.  Pairs inside a piece come
-    from ``lag``; the pair across two pieces joins the last page of one piece to the
-    first page of the next piece of the same session, found with ``lead`` over a
-    table of one row per (session, piece).
+    equal size, so no task holds a whole hot session.  One window pass over each
+    (session, piece) yields the pairs inside the piece and marks its first and
+    last rows; the pair across two pieces joins the last page of one piece to the
+    first page of the next piece of the same session, using ``lead`` over a table
+    of one row per (session, piece).
     """
     keys = ("session_id", "action_time", "page_id")
     actions = df.select(*keys)
     ranged = (actions.repartitionByRange(pieces, *keys) if pieces else actions.repartitionByRange(*keys)).withColumn(
         "_piece", F.spark_partition_id()
     )
-    order = (F.col("action_time"), F.col("page_id"))
-    inside = Window.partitionBy("session_id", "_piece").orderBy(*order)
-    inner = (
-        ranged.select(F.lag("page_id").over(inside).alias("from_page"), F.col("page_id").alias("to_page"))
-        .where(F.col("from_page").isNotNull())
-    )
-    ends = ranged.groupBy("session_id", "_piece").agg(
-        F.min_by("page_id", F.struct(*order)).alias("_first"),
-        F.max_by("page_id", F.struct(*order)).alias("_last"),
+    inside = Window.partitionBy("session_id", "_piece").orderBy(F.col("action_time"), F.col("page_id"))
+    marked = ranged.select(
+        "session_id",
+        "_piece",
+        "page_id",
+        F.lag("page_id").over(inside).alias("from_page"),
+        (F.row_number().over(inside) == 1).alias("_first"),
+        F.lead(F.lit(1)).over(inside).isNull().alias("_last"),
+    )
+    inner = marked.where(~F.col("_first")).select("from_page", F.col("page_id").alias("to_page"))
+    ends = (
+        marked.where(F.col("_first") | F.col("_last"))
+        .groupBy("session_id", "_piece")
+        .agg(
+            F.max(F.when(F.col("_first"), F.col("page_id"))).alias("_first_page"),
+            F.max(F.when(F.col("_last"), F.col("page_id"))).alias("_last_page"),
+        )
     )
     across = Window.partitionBy("session_id").orderBy("_piece")
     boundary = (
-        ends.select(F.col("_last").alias("from_page"), F.lead("_first").over(across).alias("to_page"))
+        ends.select(F.col("_last_page").alias("from_page"), F.lead("_first_page").over(across).alias("to_page"))
         .where(F.col("to_page").isNotNull())
     )
     return inner.unionByName(boundary)

@@ -43,6 +43,7 @@ def test_epoch_to_day_and_hour_ignores_session_zone(spark):
 
 
 def test_validity_rules(spark):
+    # Made-up messages for the test, several deliberately broken.
     values = [
         start("a", JAN1),  # valid
         start("b", str(JAN1)),  # quoted digits: valid
