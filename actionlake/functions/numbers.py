@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 # An optional minus sign and ASCII digits, anchored at the true end of input.
 SIGNED_DIGITS = "^-?[0-9]+\\z"
-# ASCII digits only.
-DIGITS = "^[0-9]+\\z"
 
 
 def is_strict_long(col: Column) -> Column:
@@ -22,16 +20,6 @@ def is_strict_long(col: Column) -> Column:
     return F.coalesce(col.rlike(SIGNED_DIGITS) & col.try_cast("bigint").isNotNull(), F.lit(False))
 
 
-def strict_long(col: Column) -> Column:
-    """``col`` as bigint when it passes :func:`is_strict_long`, else null."""
-    return F.when(col.rlike(SIGNED_DIGITS), col.try_cast("bigint"))
-
-
-def digits_to_long(col: Column) -> Column:
-    """``col`` as bigint when it is ASCII digits only, else null."""
-    return F.when(col.rlike(DIGITS), col.try_cast("bigint"))
-
-
 def count_or_zero(col: Column) -> Column:
     """A text count as bigint where an empty string or null counts 0.
 

@@ -18,6 +18,7 @@ from actionlake.plans.sql_fragments import (
     java_split_sql,
     top3_sql,
 )
+from actionlake.schemas import CATEGORY_FUNNEL
 from actionlake.session import work_dir
 from actionlake.sources.action_log import TAB_DIALECT, parse_action_lines, reject_action_lines
 from actionlake.sources.files import read_table, write_parquet
@@ -118,7 +119,7 @@ def category_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
     """Click, order and pay counts for every category, stored as a Parquet table."""
     out = work_dir(spark, "category_funnel")
     write_parquet(cs.category_funnel(_visit_actions(spark, folder)), out)
-    return spark.read.parquet(out)
+    return spark.read.schema(CATEGORY_FUNNEL).parquet(out)
 
 
 def top_categories_per_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +184,7 @@ def top_categories_of_lines(
     parsed = parse_action_lines(lines, keep=(), dialect=dialect)
     funnel = cs.category_funnel(parsed, columns=cs.parsed_log_columns)
     write_parquet(cs.top_categories(funnel, 3), f"{out}/top_categories")
-    return spark.read.parquet(f"{out}/top_categories").orderBy(*cs.funnel_order())
+    return spark.read.schema(CATEGORY_FUNNEL).parquet(f"{out}/top_categories").orderBy(*cs.funnel_order())
 
 
 def top_categories_from_log(spark: SparkSession, folder: str) -> DataFrame:

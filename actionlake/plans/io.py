@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actionlake.functions.numbers import SIGNED_DIGITS
-from actionlake.schemas import BEAN_STEAL, CORRUPT_RECORD, STEAL_COLUMNS
+from actionlake.schemas import BEAN_STEAL, CORRUPT_RECORD, STEAL_COLUMNS, USER
 from actionlake.session import work_dir
 from actionlake.sources import files
 from actionlake.sources.jdbc import hex_prefix_boundaries, range_predicates, read_jdbc
@@ -32,7 +32,7 @@ def conform_users(lines: DataFrame, value_col: str = "value") -> tuple[DataFrame
         F.when(F.col("_u.id").rlike(SIGNED_DIGITS), F.col("_u.id").try_cast("int")).alias("id"),
         F.col("_u.name").alias("name"),
         F.when(age.rlike(SIGNED_DIGITS), age.try_cast("int")).alias("age"),
-    )
+    ).to(USER)
     rejects = parsed.where(~ok).select(value_col)
     return users, rejects
 

@@ -81,9 +81,6 @@ MESSAGE = T.StructType(
     ]
 )
 
-# Per-day active-device sets: one member per row.
-DEVICE_SET = T.StructType([T.StructField("set_key", T.StringType()), T.StructField("mid", T.StringType())])
-
 # User record of the JSON-lines user file.
 USER = T.StructType(
     [
@@ -107,6 +104,3 @@ STEAL_COLUMNS = (
     "f_ext3",
 )
 BEAN_STEAL = T.StructType([T.StructField(name, T.StringType()) for name in STEAL_COLUMNS])
-
-# Word count result.
-WORD_COUNT = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
