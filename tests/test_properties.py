@@ -59,3 +59,64 @@ def test_classification_matches_the_model(spark, specs):
     expected = collections.Counter(pair for c, o, p in specs for pair in classify(c, o, p))
     assert got == expected
     assert java_split(",", ",") == []
+
+
+def start_is_valid(value: str) -> bool:
+    import json
+
+    try:
+        obj = json.loads(value)
+    except ValueError:
+        return False
+    if not isinstance(obj, dict):
+        return False
+    mid, ts = obj.get("mid"), obj.get("ts")
+    if not isinstance(mid, str) or mid == "":
+        return False
+    if isinstance(ts, bool):
+        return False
+    if isinstance(ts, int):
+        return -(2**63) <= ts < 2**63
+    return isinstance(ts, str) and re.fullmatch(r"[0-9]+", ts) is not None and int(ts) < 2**63
+
+
+# Made-up app-start messages, some deliberately broken or truncated.
+mids = st.one_of(st.none(), st.sampled_from(["", "m1", "mid_ü", "{x}"]))
+tss = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(-(2**64), 2**64),
+    st.floats(allow_nan=False, allow_infinity=False),
+    st.sampled_from(["1709252133777", "17x", "", " 1", "99999999999999999999"]),
+)
+
+
+@st.composite
+def message(draw):
+    import json
+
+    body = {}
+    if draw(st.booleans()):
+        body["mid"] = draw(mids)
+    if draw(st.booleans()):
+        body["MID"] = "wrong-case"
+    if draw(st.booleans()):
+        body["ts"] = draw(tss)
+    if draw(st.booleans()):
+        body["extra"] = {"nested": [1, "two", None]}
+    text = json.dumps(body, ensure_ascii=draw(st.booleans()))
+    cut = draw(st.integers(0, 3))
+    return text[: len(text) - cut] if cut else text
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(message(), min_size=1, max_size=20))
+def test_startup_validity_matches_the_model(spark, values):
+    from actionlake.operators import activity as act
+    from actionlake.schemas import MESSAGE
+
+    df = spark.createDataFrame([(0, i, None, "dau", None, v) for i, v in enumerate(values)], MESSAGE)
+    valid = sorted(r.kafka_offset for r in act.decode_startups(df).collect())
+    rejected = sorted(r.kafka_offset for r in act.startup_rejects(df).collect())
+    assert valid == [i for i, v in enumerate(values) if start_is_valid(v)]
+    assert rejected == [i for i, v in enumerate(values) if not start_is_valid(v)]
