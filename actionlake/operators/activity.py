@@ -1,12 +1,13 @@
 """App-start messages → typed startup records → active-device measures.
 
 A message is valid when its value is a JSON object whose exact-case key ``mid``
-(the device) is a non-empty string and whose ``ts`` (event time, epoch ms) is
-an integer or a quoted string of digits.  ``log_date`` / ``log_hour`` are derived
+(the device) is a non-empty JSON string and whose ``ts`` (event time, epoch ms)
+is a JSON integer or a quoted string of digits.  ``log_date`` / ``log_hour`` are derived
 from ``ts``; incoming ``logDate`` / ``logHour`` keys are ignored.  Decoding is one
-``from_json`` with a fixed schema: unknown keys are skipped by the parser, and a
-value that is not a JSON object lands in the corrupt-record column instead of
-failing the job.
+``from_json`` with a fixed schema: unknown keys are skipped by the parser, ``mid``
+and ``ts`` are kept as variants so their JSON types can be checked, and a value
+that is not a JSON object lands in the corrupt-record column instead of failing
+the job.
 
 All measures are distinct counts over ``(day, …, mid)``.  They are planned as a
 partial distinct aggregate, so a chatty test phone that sends a few percent of
@@ -18,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from actionlake.functions.numbers import SIGNED_DIGITS
 from actionlake.functions.time import event_date, event_hour
 from actionlake.schemas import CORRUPT_RECORD, STARTUP_JSON, STARTUP_TEXT_FIELDS
 
@@ -29,15 +29,25 @@ SET_PREFIX = "dau:"
 _J = "_startup"
 _VALID = "_valid"
 
+# Variant types of a JSON integer that fits a bigint; larger integers decode as decimals.
+_JSON_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# ASCII digits only: a quoted event time has no sign.
+DIGITS = "^[0-9]+\\z"
+
 
 def _decoded(messages: DataFrame, value_col: str, tz: str) -> DataFrame:
     parsed = F.from_json(
         F.col(value_col), STARTUP_JSON, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
     )
     j = messages.withColumn(_J, parsed)
-    ts_text = F.col(f"{_J}.ts")
-    ts = F.when(ts_text.rlike(SIGNED_DIGITS), ts_text.try_cast("bigint"))
-    mid = F.col(f"{_J}.mid")
+    mid_v, ts_v = F.col(f"{_J}.mid"), F.col(f"{_J}.ts")
+    ts_type = F.schema_of_variant(ts_v)
+    ts_text = F.try_variant_get(ts_v, "$", "string")
+    ts = (
+        F.when(ts_type.isin(*_JSON_INTEGER_TYPES), F.try_variant_get(ts_v, "$", "bigint"))
+        .when((ts_type == "STRING") & ts_text.rlike(DIGITS), ts_text.try_cast("bigint"))
+    )
+    mid = F.when(F.schema_of_variant(mid_v) == "STRING", F.try_variant_get(mid_v, "$", "string"))
     valid = (
         F.col(_J).isNotNull()
         & F.col(f"{_J}.{CORRUPT_RECORD}").isNull()
@@ -45,7 +55,7 @@ def _decoded(messages: DataFrame, value_col: str, tz: str) -> DataFrame:
         & (mid != "")
         & ts.isNotNull()
     )
-    fields = [F.col(f"{_J}.{name}").alias(name) for name in STARTUP_TEXT_FIELDS]
+    fields = [mid.alias("mid")] + [F.col(f"{_J}.{name}").alias(name) for name in STARTUP_TEXT_FIELDS if name != "mid"]
     return j.select(
         "*",
         *fields,

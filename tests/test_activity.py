@@ -57,15 +57,18 @@ def test_validity_rules(spark):
         "",  # empty
         "[1, 2]",  # not an object
         start("ü-ñ", JAN1, area="北区"),  # Unicode kept
+        json.dumps({"mid": 12, "ts": JAN1}),  # mid is a number, not a string
+        json.dumps({"mid": "k", "ts": "-5"}),  # a quoted ts must be digits only
+        json.dumps({"mid": "n", "ts": -5}),  # a negative integer ts is an integer
     ]
     df = messages(spark, values)
     ok = {r.mid: r for r in act.decode_startups(df).collect()}
-    assert sorted(ok) == ["a", "b", "c", "ü-ñ"]
+    assert sorted(ok) == ["a", "b", "c", "n", "ü-ñ"]
     assert ok["c"].log_date == "2024-01-01" and ok["c"].log_hour == "00"
     assert ok["b"].ts == JAN1
     assert ok["ü-ñ"].area == "北区"
     rejected = sorted(r.kafka_offset for r in act.startup_rejects(df).collect())
-    assert rejected == [3, 4, 5, 6, 7, 8, 9, 10]
+    assert rejected == [3, 4, 5, 6, 7, 8, 9, 10, 12, 13]
 
 
 def startups(spark, rows):

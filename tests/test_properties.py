@@ -81,13 +81,13 @@ def start_is_valid(value: str) -> bool:
 
 
 # Made-up app-start messages, some deliberately broken or truncated.
-mids = st.one_of(st.none(), st.sampled_from(["", "m1", "mid_ü", "{x}"]))
+mids = st.one_of(st.none(), st.sampled_from(["", "m1", "mid_ü", "{x}", 5, {"x": 1}, [1], True]))
 tss = st.one_of(
     st.none(),
     st.booleans(),
     st.integers(-(2**64), 2**64),
     st.floats(allow_nan=False, allow_infinity=False),
-    st.sampled_from(["1709252133777", "17x", "", " 1", "99999999999999999999"]),
+    st.sampled_from(["1709252133777", "17x", "", " 1", "-5", "99999999999999999999", {"t": 1}]),
 )
 
 
