@@ -11,8 +11,11 @@ from actionlake.session import work_dir
 from actionlake.sources import files
 from actionlake.sources.jdbc import hex_prefix_boundaries, range_predicates, read_jdbc
 
-# Decoding schema of a user line; numbers are read as text and checked afterwards.
-_USER_JSON = "id string, name string, age string, " + CORRUPT_RECORD + " string"
+# Decoding schema of a user line: ``id`` is read as text and checked afterwards;
+# ``age`` is kept as a variant so a JSON number and a quoted string can be told apart.
+_USER_JSON = "id string, name string, age variant, " + CORRUPT_RECORD + " string"
+# Variant types of a JSON integer that fits a bigint.
+_JSON_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def conform_users(lines: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
@@ -27,11 +30,16 @@ def conform_users(lines: DataFrame, value_col: str = "value") -> tuple[DataFrame
         F.from_json(F.col(value_col), _USER_JSON, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}),
     )
     ok = F.coalesce(F.col("_u").isNotNull() & F.col(f"_u.{CORRUPT_RECORD}").isNull(), F.lit(False))
-    age = F.col("_u.age")
+    age_v = F.col("_u.age")
+    age_type = F.schema_of_variant(age_v)
+    age_text = F.try_variant_get(age_v, "$", "string")
+    age = F.when(age_type.isin(*_JSON_INTEGER_TYPES), F.try_variant_get(age_v, "$", "int")).when(
+        (age_type == "STRING") & age_text.rlike("^[0-9]+\\z"), age_text.try_cast("int")
+    )
     users = parsed.where(ok).select(
         F.when(F.col("_u.id").rlike(SIGNED_DIGITS), F.col("_u.id").try_cast("int")).alias("id"),
         F.col("_u.name").alias("name"),
-        F.when(age.rlike(SIGNED_DIGITS), age.try_cast("int")).alias("age"),
+        age.alias("age"),
     ).to(USER)
     rejects = parsed.where(~ok).select(value_col)
     return users, rejects
@@ -48,8 +56,10 @@ USER_JSON_TYPED_SQL = """
 SELECT CASE WHEN regexp_full_match(json_extract_string(value, '$.id'), '-?[0-9]+')
          THEN TRY_CAST(json_extract_string(value, '$.id') AS INTEGER) END AS id,
   json_extract_string(value, '$.name') AS name,
-  CASE WHEN regexp_full_match(json_extract_string(value, '$.age'), '-?[0-9]+')
-    THEN TRY_CAST(json_extract_string(value, '$.age') AS INTEGER) END AS age
+  CASE WHEN json_type(value, '$.age') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract_string(value, '$.age') AS INTEGER)
+       WHEN json_type(value, '$.age') = 'VARCHAR' AND regexp_full_match(json_extract_string(value, '$.age'), '[0-9]+')
+         THEN TRY_CAST(json_extract_string(value, '$.age') AS INTEGER) END AS age
 FROM user_json WHERE json_valid(value) AND json_type(value) = 'OBJECT'"""
 
 
