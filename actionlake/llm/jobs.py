@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actionlake.llm import contamination, near_duplicates, packing, repeated_lines, tokens, toxicity
+from actionlake.llm import contamination, language_model, languages, licences, near_duplicates, neighbours, packing, repeated_lines, tokens, toxicity
 from actionlake.session import work_dir
 
 END_ID = 2
@@ -65,3 +65,28 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, with the lines that earlier ones hold taken out, and where those were."""
     return repeated_lines.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document, word by word."""
+    return language_model.score_documents(_table(spark, folder, "documents"))
+
+
+def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements in all documents, with their family."""
+    docs = _table(spark, folder, "documents")
+    return licences.find_licences(docs, *licences.train_licences(docs))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = languages.label_languages(docs, languages.train_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every vector whose id is divisible by 20."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
