@@ -2,8 +2,8 @@
 
 Epoch milliseconds are turned into a wall-clock ``timestamp_ntz`` by plain
 arithmetic on the epoch, then shifted to the wanted zone with
-``convert_timezone``.  Formatting a ``timestamp_ntz`` never consults the session
-zone, so the same job gives the same days on every cluster.
+``convert_timezone``.  Its text form never consults the session zone, unlike
+``date_format``, so the same job gives the same days and hours on every cluster.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 EPOCH = "1970-01-01 00:00:00"
 
+# Epoch milliseconds of the years 0001 to 9999, one day short at both ends for the shift to another zone.
+FIRST_MS, LAST_MS = -62_135_510_400_000, 253_402_214_399_999
+
 
 def wall_clock(epoch_ms: Column, tz: str = "UTC") -> Column:
     """Wall-clock time in ``tz`` of an epoch-millisecond value, as ``timestamp_ntz``."""
@@ -24,12 +27,12 @@ def wall_clock(epoch_ms: Column, tz: str = "UTC") -> Column:
 
 def event_date(epoch_ms: Column, tz: str = "UTC") -> Column:
     """``yyyy-MM-dd`` day of an epoch-millisecond event time."""
-    return F.date_format(wall_clock(epoch_ms, tz), "yyyy-MM-dd")
+    return F.substring(wall_clock(epoch_ms, tz).cast("string"), 1, 10)
 
 
 def event_hour(epoch_ms: Column, tz: str = "UTC") -> Column:
     """Zero-padded two-digit hour of an epoch-millisecond event time."""
-    return F.date_format(wall_clock(epoch_ms, tz), "HH")
+    return F.substring(wall_clock(epoch_ms, tz).cast("string"), 12, 2)
 
 
 def event_timestamp(epoch_ms: Column) -> Column:

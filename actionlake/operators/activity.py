@@ -2,12 +2,12 @@
 
 A message is valid when its value is a JSON object whose exact-case key ``mid``
 (the device) is a non-empty JSON string and whose ``ts`` (event time, epoch ms)
-is a JSON integer or a quoted string of digits.  ``log_date`` / ``log_hour`` are derived
+is a JSON integer or a quoted string of digits, and a moment of the years 1 to
+9999.  ``log_date`` / ``log_hour`` are derived
 from ``ts``; incoming ``logDate`` / ``logHour`` keys are ignored.  Decoding is one
 ``from_json`` with a fixed schema: unknown keys are skipped by the parser, ``mid``
 and ``ts`` are kept as variants so their JSON types can be checked, and a value
-that is not a JSON object lands in the corrupt-record column instead of failing
-the job.
+that is not exactly one JSON object gives null instead of failing the job.
 
 All measures are distinct counts over ``(day, …, mid)``.  They are planned as a
 partial distinct aggregate, so a chatty test phone that sends a few percent of
@@ -19,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from actionlake.functions.time import event_date, event_hour
-from actionlake.schemas import CORRUPT_RECORD, STARTUP_JSON, STARTUP_TEXT_FIELDS
+from actionlake.functions.json import with_json_object
+from actionlake.functions.time import FIRST_MS, LAST_MS, event_date, event_hour
+from actionlake.schemas import STARTUP_JSON, STARTUP_TEXT_FIELDS
 
 POSITION = ("kafka_partition", "kafka_offset")
 STARTUP_COLUMNS = (*POSITION, *STARTUP_TEXT_FIELDS, "ts", "log_date", "log_hour")
@@ -35,11 +36,8 @@ _JSON_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 DIGITS = "^[0-9]+\\z"
 
 
-def _decoded(messages: DataFrame, value_col: str, tz: str) -> DataFrame:
-    parsed = F.from_json(
-        F.col(value_col), STARTUP_JSON, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
-    )
-    j = messages.withColumn(_J, parsed)
+def _decoded(messages: DataFrame, value_col: str) -> DataFrame:
+    j = with_json_object(messages, value_col, STARTUP_JSON, _J)
     mid_v, ts_v = F.col(f"{_J}.mid"), F.col(f"{_J}.ts")
     ts_type = F.schema_of_variant(ts_v)
     ts_text = F.try_variant_get(ts_v, "$", "string")
@@ -47,10 +45,10 @@ def _decoded(messages: DataFrame, value_col: str, tz: str) -> DataFrame:
         F.when(ts_type.isin(*_JSON_INTEGER_TYPES), F.try_variant_get(ts_v, "$", "bigint"))
         .when((ts_type == "STRING") & ts_text.rlike(DIGITS), ts_text.try_cast("bigint"))
     )
+    ts = F.when(ts.between(FIRST_MS, LAST_MS), ts)
     mid = F.when(F.schema_of_variant(mid_v) == "STRING", F.try_variant_get(mid_v, "$", "string"))
     valid = (
         F.col(_J).isNotNull()
-        & F.col(f"{_J}.{CORRUPT_RECORD}").isNull()
         & mid.isNotNull()
         & (mid != "")
         & ts.isNotNull()
@@ -71,7 +69,7 @@ def decode_startups(
 
     Works on batch and streaming frames alike.  No de-duplication happens here.
     """
-    d = _decoded(messages, value_col, tz).where(F.col(_VALID))
+    d = _decoded(messages, value_col).where(F.col(_VALID))
     return d.select(
         *keep,
         *STARTUP_TEXT_FIELDS,
@@ -83,7 +81,7 @@ def decode_startups(
 
 def startup_rejects(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] = POSITION) -> DataFrame:
     """Messages that are not valid, with ``keep`` columns and the value text unchanged."""
-    d = _decoded(messages, value_col, "UTC").where(~F.col(_VALID))
+    d = _decoded(messages, value_col).where(~F.col(_VALID))
     return d.select(*keep, value_col)
 
 

@@ -158,8 +158,8 @@ def merge_counts(parts: list[DataFrame], keys: tuple[str, ...], value: str = "n"
 def top_sessions_per_category(df: DataFrame, categories: DataFrame, k: int = 10) -> DataFrame:
     """For each category of ``categories``, the ``k`` sessions with the most clicks on it.
 
-    ``categories`` is a small table of ``category_id`` (the top-k report), so it is
-    broadcast to filter the clicks in the scan stage.  Clicks are counted per
+    ``categories`` is a table of ``category_id`` (the top-k report) that filters the
+    clicks; Spark broadcasts it when it is small.  Clicks are counted per
     (category, session) with a partial aggregate; a window group limit keeps the
     best ``k`` sessions per category in each task before the final ranking.
     Ties are broken by session id ascending.  Columns: category_id, rank,
@@ -167,7 +167,7 @@ def top_sessions_per_category(df: DataFrame, categories: DataFrame, k: int = 10)
     """
     click = F.col("click_category_id")
     clicks = df.where(click != -1).select(click.cast("string").alias("category_id"), "session_id")
-    chosen = F.broadcast(categories.select("category_id"))
+    chosen = categories.select("category_id")
     per_session = clicks.join(chosen, "category_id", "left_semi").groupBy("category_id", "session_id").agg(
         F.count(F.lit(1)).alias("clicks")
     )
@@ -193,25 +193,22 @@ def top_products_per_group(df: DataFrame, by: tuple[str, ...], k: int = 3) -> Da
     return ranked.where(F.col("rank") <= k).select(*by, "rank", "click_product_id", "clicks")
 
 
-def page_jumps(df: DataFrame, pieces: int | None = None) -> DataFrame:
+def page_jumps(df: DataFrame, piece_chars: int = 13) -> DataFrame:
     """Consecutive page pairs within each session: ``(from_page, to_page)``, one row per jump.
 
     Actions are ordered by ``action_time`` then ``page_id`` (rows equal in both are
-    interchangeable).  A range partition on ``(session_id, action_time, page_id)``
-    cuts every session, a crawler's included, into consecutive pieces of about
-    equal size, so no task holds a whole hot session.  One window pass over each
+    interchangeable).  The first ``piece_chars`` characters of ``action_time``, by
+    default its hour, cut every session into consecutive pieces, so no task holds a
+    whole crawler session.  One window pass over each
     (session, piece) yields the pairs inside the piece and marks its first and
     last rows; the pair across two pieces joins the last page of one piece to the
     first page of the next piece of the same session, using ``lead`` over a table
     of one row per (session, piece).
     """
-    keys = ("session_id", "action_time", "page_id")
-    actions = df.select(*keys)
-    ranged = (actions.repartitionByRange(pieces, *keys) if pieces else actions.repartitionByRange(*keys)).withColumn(
-        "_piece", F.spark_partition_id()
-    )
+    actions = df.select("session_id", "action_time", "page_id")
+    pieces = actions.withColumn("_piece", F.substring("action_time", 1, piece_chars))
     inside = Window.partitionBy("session_id", "_piece").orderBy(F.col("action_time"), F.col("page_id"))
-    marked = ranged.select(
+    marked = pieces.select(
         "session_id",
         "_piece",
         "page_id",
@@ -236,13 +233,13 @@ def page_jumps(df: DataFrame, pieces: int | None = None) -> DataFrame:
     return inner.unionByName(boundary)
 
 
-def page_jump_rates(df: DataFrame, pieces: int | None = None) -> DataFrame:
+def page_jump_rates(df: DataFrame) -> DataFrame:
     """Share of visits to a page followed directly by a visit to another page in the same session.
 
     Columns: from_page, to_page, jumps (count of the pair), from_visits (all
     visits of ``from_page``) and rate = jumps / from_visits.
     """
-    jumps = page_jumps(df, pieces).groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("jumps"))
+    jumps = page_jumps(df).groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("jumps"))
     visits = df.groupBy(F.col("page_id").alias("from_page")).agg(F.count(F.lit(1)).alias("from_visits"))
     return jumps.join(visits, "from_page").select(
         "from_page", "to_page", "jumps", "from_visits", (F.col("jumps") / F.col("from_visits")).alias("rate")

@@ -39,7 +39,7 @@ def format_word_count(counts: DataFrame) -> DataFrame:
 
 def parse_word_count(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Read ``(word,count)`` lines back; the word may itself hold commas."""
-    pattern = "^\\((.*),(-?[0-9]+)\\)\\z"
+    pattern = "(?s)^\\((.*),(-?[0-9]+)\\)\\z"
     return lines.select(
         F.regexp_extract(value_col, pattern, 1).alias("word"),
         F.regexp_extract(value_col, pattern, 2).cast("bigint").alias("count"),

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from actionlake.functions.json import with_json_object
 from actionlake.functions.numbers import SIGNED_DIGITS
-from actionlake.schemas import BEAN_STEAL, CORRUPT_RECORD, STEAL_COLUMNS, USER
+from actionlake.schemas import BEAN_STEAL, STEAL_COLUMNS, USER
 from actionlake.session import work_dir
 from actionlake.sources import files
 from actionlake.sources.jdbc import hex_prefix_boundaries, range_predicates, read_jdbc
 
 # Decoding schema of a user line: ``id`` is read as text and checked afterwards;
 # ``age`` is kept as a variant so a JSON number and a quoted string can be told apart.
-_USER_JSON = "id string, name string, age variant, " + CORRUPT_RECORD + " string"
+_USER_JSON = T.StructType().add("id", "string").add("name", "string").add("age", T.VariantType())
 # Variant types of a JSON integer that fits a bigint.
 _JSON_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -25,11 +27,8 @@ def conform_users(lines: DataFrame, value_col: str = "value") -> tuple[DataFrame
     JSON object; ``age`` accepts a number or a quoted string of digits.
     ``rejects`` holds the other lines (empty, truncated or not an object).
     """
-    parsed = lines.withColumn(
-        "_u",
-        F.from_json(F.col(value_col), _USER_JSON, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}),
-    )
-    ok = F.coalesce(F.col("_u").isNotNull() & F.col(f"_u.{CORRUPT_RECORD}").isNull(), F.lit(False))
+    parsed = with_json_object(lines, value_col, _USER_JSON, "_u")
+    ok = F.col("_u").isNotNull()
     age_v = F.col("_u.age")
     age_type = F.schema_of_variant(age_v)
     age_text = F.try_variant_get(age_v, "$", "string")
@@ -63,14 +62,13 @@ SELECT CASE WHEN regexp_full_match(json_extract_string(value, '$.id'), '-?[0-9]+
 FROM user_json WHERE json_valid(value) AND json_type(value) = 'OBJECT'"""
 
 
-def show_json(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+def show_json(spark: SparkSession, path: str) -> DataFrame:
     """JSON lines read with an inferred schema, nested values rendered as JSON text.
 
     Inference sorts columns by name and reads integers as bigint; malformed lines
-    appear in ``_corrupt_record``.  ``sampling_ratio`` below 1 infers from a share
-    of the lines, which saves a full pass over large inputs.
+    appear in ``_corrupt_record``.
     """
-    df = files.read_json(spark, path, sampling_ratio=sampling_ratio)
+    df = files.read_json(spark, path)
     cols = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")

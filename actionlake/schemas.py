@@ -59,16 +59,12 @@ CATEGORY_FUNNEL = T.StructType(
 # Text fields of one app-start JSON message, exactly as they are named in the message.
 STARTUP_TEXT_FIELDS = ("mid", "uid", "appid", "area", "os", "ch", "logType", "vs")
 
-# Name of the column that receives a message which is not a JSON object.
-CORRUPT_RECORD = "_corrupt_record"
-
 # Fixed decoding schema of an app-start message.  ``mid`` and ``ts`` are decoded as
 # variants so that their JSON types (string, integer, ...) can be checked; the other
 # fields are read as text.
 STARTUP_JSON = T.StructType(
     [T.StructField("mid", T.VariantType()), T.StructField("ts", T.VariantType())]
     + [T.StructField(name, T.StringType()) for name in STARTUP_TEXT_FIELDS if name != "mid"]
-    + [T.StructField(CORRUPT_RECORD, T.StringType())]
 )
 
 # One delivered record of the message queue.

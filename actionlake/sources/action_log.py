@@ -79,8 +79,9 @@ def _line_ok(line: Column, delimiter: str) -> Column:
 
 
 def _flag_lines(lines: DataFrame, line_col: str, delimiter: str) -> DataFrame:
+    # The generator keeps the optimizer from copying the split into every use of a field.
     return lines.withColumn(_OK, _line_ok(F.col(line_col), delimiter)).withColumn(
-        _FIELDS, split_keep_all(F.col(line_col), delimiter)
+        _FIELDS, F.explode(F.array(split_keep_all(F.col(line_col), delimiter)))
     )
 
 

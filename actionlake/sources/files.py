@@ -37,13 +37,17 @@ def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).option("lineSep", "\n").text(path)
 
 
+# Outer spaces belong to the values.
+_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Quoted CSV with a header.  Without a schema every column is text.
 
     Values keep leading zeros; a quoted empty field and a missing field both
     read as null.
     """
-    reader = spark.read.option("header", True).option("multiLine", False)
+    reader = spark.read.options(**_CSV).option("lineSep", "\n")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -53,7 +57,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Header CSV with every non-null value quoted, ``""`` for an empty string and nothing for null."""
     (
         df.write.mode(mode)
-        .option("header", True)
+        .options(**_CSV)
+        .option("lineSep", "\n")
         .option("quoteAll", True)
         .option("emptyValue", '""')
         .option("nullValue", "")
@@ -61,20 +66,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
-def read_json(
-    spark: SparkSession, path: str, schema: T.StructType | str | None = None, sampling_ratio: float = 1.0
-) -> DataFrame:
+def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """JSON lines.  Without a schema it is inferred: columns sorted by name, integers as bigint.
 
-    Inference is a full pass over the input unless ``sampling_ratio`` is below 1,
-    which infers from that share of the lines.  Malformed lines are kept in
+    Inference is a full pass over the input; a schema saves it.  Malformed lines are kept in
     ``_corrupt_record`` rather than failing the read.
     """
     reader = spark.read.option("mode", "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
-    elif sampling_ratio < 1.0:
-        reader = reader.option("samplingRatio", sampling_ratio)
     return reader.json(path)
 
 

@@ -140,3 +140,36 @@ def test_retention_counts_returning_devices(spark):
     assert got["2024-01-31"] == (1, 1, 0, 0)  # crosses a month end
     assert got["2024-01-04"] == (1, 0, 0, 0)
     assert len(got) == 6
+
+
+def test_values_that_are_not_one_json_object_are_rejected(spark):
+    values = [
+        '{"mid": "a", "ts": 1704067200000}',
+        "{'mid': 'a', 'ts': 1704067200000}",
+        '{"mid": "a", "ts": 1704067200000, "x": NaN}',
+        '{"mid": "a", "ts": 1704067200000} tail',
+        '{"mid": "a", "ts": 1704067200000}, {"mid": "b", "ts": 1704067200000}',
+        '[{"mid": "a", "ts": 1704067200000}]',
+        '{"mid": "a", "ts": 1704067200000000000}',  # nanoseconds: no date within the calendar
+        "",
+        None,
+    ]
+    df = spark.createDataFrame([(0, k, v) for k, v in enumerate(values)], "kafka_partition int, kafka_offset long, value string")
+    assert [r.kafka_offset for r in act.decode_startups(df).collect()] == [0]
+    assert sorted(r.kafka_offset for r in act.startup_rejects(df).collect()) == list(range(1, len(values)))
+
+
+def test_hour_is_right_where_the_session_zone_skips_it(spark):
+    df = spark.createDataFrame([(0, 0, '{"mid": "a", "ts": 1710037800000}')], "kafka_partition int, kafka_offset long, value string")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = act.decode_startups(df).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (row.log_date, row.log_hour) == ("2024-03-10", "02")
+
+
+def test_each_message_is_parsed_once(spark):
+    df = spark.createDataFrame([(0, 0, "{}")], "kafka_partition int, kafka_offset long, value string")
+    plan = act.decode_startups(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -24,18 +24,13 @@ def action(date="2024-03-01", user=1, page=5, keyword="\\N", click=-1, cprod=-1,
     return line(date, user, f"s-{user}", page, f"{date} 10:00:00", keyword, click, cprod, orders, oprod, pays, pprod, city)
 
 
-# Made-up sample log: two searches, six clicks, one order and one payment.
-SAMPLE = [
-    action(keyword="手机"),
-    action(click=16, cprod=10),
-    action(click=19, cprod=11),
-    action(click=12, cprod=12),
-    action(pays="15,1,20,6,4"),
-    action(keyword="phone"),
-    action(orders="15,13,5,11,8"),
-    action(click=19, cprod=13),
-    action(click=14, cprod=14),
-    action(click=3, cprod=15),
+# Made-up log: category 7 ties with 70 on clicks and wins on orders; 8 is only paid for.
+MIXED_LOG = [
+    action(click=70, cprod=1),
+    action(click=7, cprod=2, user=2),
+    action(orders="7,9", user=2),
+    action(pays="8,8,7", user=3),
+    action(keyword="red shoes", user=3),
 ]
 
 
@@ -43,19 +38,13 @@ def lines_df(spark, lines):
     return spark.createDataFrame([("f", i + 1, s) for i, s in enumerate(lines)], "path string, line_no long, line string")
 
 
-def test_sample_log_funnel_and_top3(spark):
-    parsed = parse_action_lines(lines_df(spark, SAMPLE))
+def test_funnel_of_a_mixed_log_and_its_best_three(spark):
+    parsed = parse_action_lines(lines_df(spark, MIXED_LOG))
     funnel = cs.category_funnel(parsed, columns=cs.parsed_log_columns)
     rows = {r.category_id: (r.click_count, r.order_count, r.pay_count) for r in funnel.collect()}
-    assert rows == {
-        "19": (2, 0, 0), "12": (1, 0, 0), "14": (1, 0, 0), "16": (1, 0, 0), "3": (1, 0, 0),
-        "15": (0, 1, 1), "11": (0, 1, 0), "13": (0, 1, 0), "5": (0, 1, 0), "8": (0, 1, 0),
-        "1": (0, 0, 1), "20": (0, 0, 1), "4": (0, 0, 1), "6": (0, 0, 1),
-    }
-    counts = cs.category_action_counts(parsed, columns=cs.parsed_log_columns)
-    assert counts.count() == 15
-    top = [r.category_id for r in cs.top_categories(funnel, 3).collect()]
-    assert top == ["19", "12", "14"]
+    assert rows == {"70": (1, 0, 0), "7": (1, 1, 1), "9": (0, 1, 0), "8": (0, 0, 2)}
+    assert cs.category_action_counts(parsed, columns=cs.parsed_log_columns).count() == 6
+    assert [r.category_id for r in cs.top_categories(funnel, 3).collect()] == ["7", "70", "9"]
 
 
 def test_precedence_repeats_and_trailing_commas(spark):

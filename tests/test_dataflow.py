@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from actionlake.operators import dataflow as flow
 
-L = [1, 2, 3, 4, 10, 20, 20, 5, 6]
-R = [6, 7, 8]
+# Signs, repeats and the ends of the integer range.
+L = [-7, 0, 0, 13, 2147483647, -2147483648, 13, 42]
+R = [13, -7, 99]
 
 
 def ints(spark, values, name="value"):
@@ -21,9 +22,10 @@ def bag(df, col="value"):
 
 def test_project_map_filter_and_distinct(spark):
     df = ints(spark, L)
-    assert bag(flow.project_map(df, (), "value", 10, "value")) == collections.Counter(v * 10 for v in L)
-    assert bag(flow.filter_rows(df, F.col("value") > 10)) == collections.Counter([20, 20])
-    assert sorted(r.value for r in flow.distinct_rows(df).collect()) == [1, 2, 3, 4, 5, 6, 10, 20]
+    small = [v for v in L if abs(v) < 100]
+    assert bag(flow.project_map(ints(spark, small), (), "value", 10, "value")) == collections.Counter(v * 10 for v in small)
+    assert bag(flow.filter_rows(df, F.col("value") > 10)) == collections.Counter([13, 13, 42, 2147483647])
+    assert sorted(r.value for r in flow.distinct_rows(df).collect()) == sorted(set(L))
     assert [r.value for r in flow.sort_by(df, "value").collect()] == sorted(L)
 
 
@@ -34,9 +36,9 @@ def test_project_map_overflow_is_an_error(spark):
 
 
 def test_key_by_pairs_composite_key_with_one(spark):
-    df = spark.createDataFrame([("js", "nj"), ("js", "nj"), ("gx", "gl")], "prov string, city string")
+    df = spark.createDataFrame([("north", None), ("south", "a"), ("south", "a")], "prov string, city string")
     rows = flow.key_by(df, ("prov", "city")).collect()
-    assert sorted((r.key.prov, r.key.city, r.value) for r in rows) == [("gx", "gl", 1), ("js", "nj", 1), ("js", "nj", 1)]
+    assert collections.Counter((r.key.prov, r.key.city, r.value) for r in rows) == {("north", None, 1): 1, ("south", "a", 1): 2}
 
 
 def test_flatten_and_array_max(spark):
@@ -66,9 +68,9 @@ def test_map_partitions_ignores_partitioning(spark):
 
 
 def test_group_by_parity_keeps_duplicates_and_negative_odds_in_zero(spark):
-    df = ints(spark, L + [-3, None])
+    df = ints(spark, [8, -3, 5, None, 5, 0, -4])
     got = {r.parity: r.vals for r in flow.group_by_expr(df, flow.parity_key(F.col("value")), "parity", "value", "vals").collect()}
-    assert got == {"1": [1, 3, 5], "0": [-3, 2, 4, 6, 10, 20, 20]}
+    assert got == {"1": [5, 5], "0": [-4, -3, 0, 8]}
 
 
 def test_gather_sorted_matches_collect(spark):
@@ -79,26 +81,26 @@ def test_gather_sorted_matches_collect(spark):
 
 
 def test_reduce_and_count_by_key(spark):
-    df = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1), ("a", 1)], "k string, v int")
-    assert {r.k: r.s for r in flow.reduce_by_key(df, ("k",), F.col("v"), "s").collect()} == {"a": 2, "b": 1, "c": 1}
-    letters = spark.createDataFrame([(c,) for c in "aabcde"], "k string")
+    df = spark.createDataFrame([("x", 5), ("y", -2), ("x", None), ("x", -1), (None, 4)], "k string, v int")
+    assert {r.k: r.s for r in flow.reduce_by_key(df, ("k",), F.col("v"), "s").collect()} == {"x": 4, "y": -2, None: 4}
+    letters = spark.createDataFrame([(c,) for c in "zebra zoo"], "k string")
     assert [tuple(r) for r in flow.count_by_key(letters, ("k",)).collect()] == [
-        ("a", 2), ("b", 1), ("c", 1), ("d", 1), ("e", 1)
+        (" ", 1), ("a", 1), ("b", 1), ("e", 1), ("o", 2), ("r", 1), ("z", 2)
     ]
 
 
 def test_set_operations_on_inline_lists(spark):
     left, right = ints(spark, L), ints(spark, R)
     assert bag(flow.union_all(left, right)) == collections.Counter(L + R)
-    assert bag(flow.subtract(left, right)) == collections.Counter([1, 2, 3, 4, 5, 10, 20, 20])
-    assert bag(flow.intersect(left, right)) == collections.Counter([6])
+    assert bag(flow.subtract(left, right)) == collections.Counter([0, 0, 2147483647, -2147483648, 42])
+    assert bag(flow.intersect(left, right)) == collections.Counter([-7, 13])
 
 
 def test_subtract_removes_every_copy_and_matches_nulls(spark):
-    left = ints(spark, [1, 1, 6, 6, 20, 20, None])
-    right = ints(spark, [6, 7, None])
-    assert bag(flow.subtract(left, right)) == collections.Counter([1, 1, 20, 20])
-    assert bag(flow.intersect(left, right)) == collections.Counter([6, None])
+    left = ints(spark, [4, 4, 9, 9, -5, None])
+    right = ints(spark, [9, 3, None])
+    assert bag(flow.subtract(left, right)) == collections.Counter([4, 4, -5])
+    assert bag(flow.intersect(left, right)) == collections.Counter([9, None])
 
 
 @settings(max_examples=20, deadline=None)

@@ -87,7 +87,7 @@ def test_funnel_with_a_hot_category_aggregates_before_the_shuffle(spark):
     assert "partial_count" in plan
 
 
-def test_page_jumps_across_range_pieces_match_a_model(spark):
+def test_page_jumps_across_pieces_match_a_model(spark):
     import random
 
     rng = random.Random(7)
@@ -104,9 +104,9 @@ def test_page_jumps_across_range_pieces_match_a_model(spark):
     for seq in by.values():
         seq.sort()
         model.update((a[1], b[1]) for a, b in zip(seq, seq[1:]))
-    for pieces in (1, 5, 16):
+    for pieces in (10, 16, 19):
         got = collections.Counter((r.from_page, r.to_page) for r in cs.page_jumps(df, pieces).collect())
         assert got == model
-    rates = {(r.from_page, r.to_page): r.rate for r in cs.page_jump_rates(df, 4).collect()}
+    rates = {(r.from_page, r.to_page): r.rate for r in cs.page_jump_rates(df).collect()}
     visits = collections.Counter(p for _, _, p in rows)
     assert rates == {k: v / visits[k[0]] for k, v in model.items()}
