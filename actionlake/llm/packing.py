@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from actionlake.llm.tokens import encode_texts
 from actionlake.llm.words import SPACE, shingle_hashes, slices, word_hashes
+from actionlake.session import work_dir
 
 #: Documents packed together on average.  More of them fill sequences hardly better.
 GROUP_DOCS = 4000
@@ -102,6 +103,10 @@ def pack_documents(measured: DataFrame, capacity: int = 2048) -> DataFrame:
             names=["pack", "sequence", "position", "doc_id", "start", "n_tokens"],
         )
 
+    # Written first, so that counting the documents doesn't encode them a second time.
+    path = work_dir(measured.sparkSession, "packing")
+    measured.write.parquet(path)
+    measured = measured.sparkSession.read.parquet(path)
     groups = max(1, measured.count() // GROUP_DOCS)
     dealt = measured.withColumn("pack", F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(groups)))
     return dealt.groupBy("pack").applyInArrow(pack, "pack long, sequence long, position long, doc_id long, start long, n_tokens long")

@@ -10,6 +10,7 @@ table: Spark commits them as one, and any file system that it knows can hold the
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -28,7 +29,8 @@ CHUNK_SCHEMA = (
     "shard int, before long, n_ids long, doc_ids array<long>, lengths array<long>, "
     "block_ids int, planes int, plane_ends array<long>, payload binary"
 )
-_KNOWN_WORDS = 300_000
+#: Words remembered since the older ones were set aside; of those, the ones that come again are kept.
+_KNOWN_WORDS = 500_000
 
 
 class _Encoder:
@@ -39,18 +41,26 @@ class _Encoder:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, list[int]] = {}
-
-    def _ids(self, word: str) -> list[int]:
-        if (ids := self.known.get(word)) is None:
-            stem = word.rstrip(".,")
-            if len(stem) < len(word) and stem and stem[-1].isalpha():
-                return self._ids(stem) + self._ids(word[len(stem) :])
-            ids = self.known[word] = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return ids
+        self.older: dict[str, list[int]] = {}
+
+    @staticmethod
+    def _parts(word: str) -> tuple[str, ...]:
+        stem = word.rstrip(".,")
+        return (stem, word[len(stem) :]) if len(stem) < len(word) and stem and stem[-1].isalpha() else (word,)
+
+    def _ids(self, words: list[str]) -> list[list[int]]:
+        parts = [self._parts(word) for word in words]
+        wanted = set(chain.from_iterable(parts)) - self.known.keys()
+        again = wanted & self.older.keys()
+        self.known.update((part, self.older[part]) for part in again)
+        new = list(wanted - again)
+        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return [self.known[p[0]] if len(p) == 1 else self.known[p[0]] + self.known[p[1]] for p in parts]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and how many each text has; a null has none."""
@@ -58,8 +68,8 @@ class _Encoder:
         ends = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(words), dtype=np.int64))])
         coded = words.flatten().dictionary_encode()
         if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
-        found = [self._ids(word) for word in coded.dictionary.to_pylist()]
+            self.older, self.known = self.known, {}
+        found = self._ids(coded.dictionary.to_pylist())
         flat = np.fromiter(chain.from_iterable(found), dtype=np.uint32)
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         places = np.asarray(coded.indices)
