@@ -10,7 +10,6 @@ table: Spark commits them as one, and any file system that it knows can hold the
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -41,7 +40,6 @@ class _Encoder:
     """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -58,8 +56,8 @@ class _Encoder:
         wanted = set(chain.from_iterable(parts)) - self.known.keys()
         again = wanted & self.older.keys()
         self.known.update((part, self.older[part]) for part in again)
-        new = list(wanted - again)
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        new = wanted - again
+        self.known.update((part, self.tokenizer.encode(part, add_special_tokens=False).ids) for part in new)
         return [self.known[p[0]] if len(p) == 1 else self.known[p[0]] + self.known[p[1]] for p in parts]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
