@@ -24,24 +24,30 @@ def _star(edges: DataFrame, upward: bool) -> DataFrame:
     return hung.where("a > b").distinct()
 
 
+def _unsettled(edges: DataFrame) -> int:
+    """How many nodes hang on several others, or on one while others hang on them."""
+    ends = edges.select("a", F.lit(1).alias("up")).unionByName(edges.select(F.col("b").alias("a"), F.lit(0).alias("up")))
+    nodes = ends.groupBy("a").agg(F.sum("up").alias("up"), F.count("*").alias("ends"))
+    return nodes.where("up > 0 and ends > 1").count()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node it is connected with, for every node of ``edges`` (a, b).
 
-    Alternates the two star operations until nothing changes.  Each round is
-    written to the shared work folder, so a lost executor costs one round at most.
-    Edges with a null end, and loops, link nothing.
+    Alternates the two star operations until every node hangs on the least of its
+    component.  Each round is written to the shared work folder, so a lost executor
+    costs one round at most.  Edges with a null end, and loops, link nothing.
     """
     spark = edges.sparkSession
     folder = work_dir(spark, "components")
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before, turn = None, 0
+    turn = 0
     while True:
         edges.write.parquet(f"{folder}/{turn}")
         edges = spark.read.parquet(f"{folder}/{turn}")
-        now = tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-        if now == before or not now[0]:
+        if not _unsettled(edges):
             break
-        before, turn = now, turn + 1
+        turn += 1
         edges = _star(_star(edges, True), False)
     roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())

@@ -76,7 +76,7 @@ def _sketches(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets which any chain of similar sets connects; at most one fewer than there are sets.
+    """Links from the least to every other of the sets that a chain of similar sets connects.
 
     Every set reached is compared with all sets not reached yet, by full intersection.
     """
@@ -85,11 +85,12 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tup
     starts = np.cumsum(sizes) - sizes
     marked = np.zeros(int(places.max()) + 1, dtype=np.int64)
     left = np.ones(len(sets), dtype=bool)
-    links, queue = [], []
+    links = []
     for seed in range(len(sets)):
-        if left[seed]:
-            left[seed] = False
-            queue.append(seed)
+        if not left[seed]:
+            continue
+        left[seed] = False
+        reached, queue = [seed], [seed]
         while queue and left.any():
             at = queue.pop()
             own = places[starts[at] : starts[at] + sizes[at]]
@@ -98,9 +99,10 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tup
             marked[own] = 0
             near = np.flatnonzero(left & (100 * shared >= percent * (sizes + sizes[at] - shared)))
             left[near] = False
-            links += [(int(ids[at]), int(ids[k])) for k in near]
+            reached += near.tolist()
             queue += near.tolist()
-        queue.clear()
+        least = int(ids[reached].min())
+        links += [(least, int(k)) for k in ids[reached] if k != least]
     return links
 
 
@@ -135,7 +137,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5) -> Dat
     tasks = others.select(F.col("node").alias("doc_id"), "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def compare(group: pa.Table) -> pa.Table:
-        sets = shingle_sets(group["text"].combine_chunks(), shingle)
+        texts = group["text"].combine_chunks()
+        sets = [found for _, part in slices(texts, 256 << 10) for found in shingle_sets(part, shingle)]
         links = link_sets(group["doc_id"].to_numpy(), sets, percent)
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
