@@ -10,6 +10,7 @@ table: Spark commits them as one, and any file system that it knows can hold the
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -29,7 +30,7 @@ CHUNK_SCHEMA = (
     "block_ids int, planes int, plane_ends array<long>, payload binary"
 )
 #: Words remembered since the older ones were set aside; of those, the ones that come again are kept.
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 200_000
 
 
 class _Encoder:
@@ -43,21 +44,22 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @staticmethod
     def _parts(word: str) -> tuple[str, ...]:
         stem = word.rstrip(".,")
         return (stem, word[len(stem) :]) if len(stem) < len(word) and stem and stem[-1].isalpha() else (word,)
 
-    def _ids(self, words: list[str]) -> list[list[int]]:
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as 32-bit integers, packed because a remembered list takes several times the memory."""
         parts = [self._parts(word) for word in words]
         wanted = set(chain.from_iterable(parts)) - self.known.keys()
         again = wanted & self.older.keys()
         self.known.update((part, self.older[part]) for part in again)
         new = wanted - again
-        self.known.update((part, self.tokenizer.encode(part, add_special_tokens=False).ids) for part in new)
+        self.known.update((part, array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()) for part in new)
         return [self.known[p[0]] if len(p) == 1 else self.known[p[0]] + self.known[p[1]] for p in parts]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +70,8 @@ class _Encoder:
         if len(self.known) > _KNOWN_WORDS:
             self.older, self.known = self.known, {}
         found = self._ids(coded.dictionary.to_pylist())
-        flat = np.fromiter(chain.from_iterable(found), dtype=np.uint32)
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        flat = np.frombuffer(b"".join(found), dtype=np.uint32)
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
         places = np.asarray(coded.indices)
         taken = sizes[places]
         after = np.concatenate([[0], np.cumsum(taken)])
