@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from actionlake.functions.json import with_json_object
 from actionlake.functions.time import FIRST_MS, LAST_MS, event_date, event_hour
-from actionlake.schemas import STARTUP_JSON, STARTUP_TEXT_FIELDS
+from actionlake.schemas import STARTUP_ACCOUNT_JSON, STARTUP_JSON, STARTUP_TEXT_FIELDS
 
 POSITION = ("kafka_partition", "kafka_offset")
 STARTUP_COLUMNS = (*POSITION, *STARTUP_TEXT_FIELDS, "ts", "log_date", "log_hour")
@@ -36,8 +37,8 @@ _JSON_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 DIGITS = "^[0-9]+\\z"
 
 
-def _decoded(messages: DataFrame, value_col: str) -> DataFrame:
-    j = with_json_object(messages, value_col, STARTUP_JSON, _J)
+def _decoded(messages: DataFrame, value_col: str, schema: T.StructType = STARTUP_JSON) -> DataFrame:
+    j = with_json_object(messages, value_col, schema, _J)
     mid_v, ts_v = F.col(f"{_J}.mid"), F.col(f"{_J}.ts")
     ts_type = F.schema_of_variant(ts_v)
     ts_text = F.try_variant_get(ts_v, "$", "string")
@@ -53,7 +54,7 @@ def _decoded(messages: DataFrame, value_col: str) -> DataFrame:
         & (mid != "")
         & ts.isNotNull()
     )
-    fields = [mid.alias("mid")] + [F.col(f"{_J}.{name}").alias(name) for name in STARTUP_TEXT_FIELDS if name != "mid"]
+    fields = [mid.alias("mid")] + [F.col(f"{_J}.{name}").alias(name) for name in schema.names if name not in ("mid", "ts")]
     return j.select(
         "*",
         *fields,
@@ -79,6 +80,17 @@ def decode_startups(
     )
 
 
+def account_uses(messages: DataFrame, value_col: str = "value", tz: str = "UTC") -> DataFrame:
+    """``log_date``, ``mid`` and ``uid`` of every valid message, batch or streaming.
+
+    ``uid`` is the account; it is null unless the message holds it as a non-empty string.
+    """
+    d = _decoded(messages, value_col, STARTUP_ACCOUNT_JSON).where(F.col(_VALID))
+    account = F.col("uid")
+    uid = F.when(F.schema_of_variant(account) == "STRING", F.try_variant_get(account, "$", "string"))
+    return d.select(event_date(F.col("ts"), tz).alias("log_date"), "mid", F.when(uid != "", uid).alias("uid"))
+
+
 def startup_rejects(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] = POSITION) -> DataFrame:
     """Messages that are not valid, with ``keep`` columns and the value text unchanged."""
     d = _decoded(messages, value_col).where(~F.col(_VALID))

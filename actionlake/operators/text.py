@@ -44,3 +44,18 @@ def parse_word_count(lines: DataFrame, value_col: str = "value") -> DataFrame:
         F.regexp_extract(value_col, pattern, 1).alias("word"),
         F.regexp_extract(value_col, pattern, 2).cast("bigint").alias("count"),
     )
+
+
+def search_index(docs: DataFrame) -> DataFrame:
+    """Every word of ``docs`` (doc_id, text) with the documents that hold it and its weight there.
+
+    Words are runs of characters other than space and newline.  The weight is the
+    number of occurrences times ln(documents with a text / documents with the word).
+    Columns: word, doc_id, count, weight.
+    """
+    texts = docs.where("text is not null")
+    words = texts.select("doc_id", F.explode(F.split("text", "[ \n]+")).alias("word")).where("word <> ''")
+    counts = words.groupBy("word", "doc_id").agg(F.count("*").alias("count"))
+    holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
+    weight = F.col("count") * F.ln(F.lit(texts.count()) / F.col("holders"))
+    return counts.join(holders, "word").select("word", "doc_id", "count", weight.alias("weight"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from actionlake.operators import behaviour
 from actionlake.operators import clickstream as cs
 from actionlake.plans.sql_fragments import (
     VISIT_ACTION_CLASSIFIED,
@@ -115,6 +116,72 @@ SELECT j.from_page, j.to_page, j.jumps, v.from_visits, j.jumps / v.from_visits A
 FROM j JOIN v USING (from_page)"""
 
 
+def category_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: sessions that clicked it, went on to order it, and then paid for it."""
+    return behaviour.category_conversion(_visit_actions(spark, folder))
+
+
+CATEGORY_CONVERSION_SQL = f"""
+WITH c AS ({VISIT_ACTION_CLASSIFIED}),
+e AS (SELECT session_id, action_time AS t, action, unnest(ids) AS category_id FROM c WHERE action IS NOT NULL)
+SELECT k.category_id, count(DISTINCT k.session_id) AS clicked, count(DISTINCT o.session_id) AS ordered, count(DISTINCT p.session_id) AS paid
+FROM e k
+LEFT JOIN e o ON o.action = 'order' AND o.session_id = k.session_id AND o.category_id = k.category_id AND o.t >= k.t
+LEFT JOIN e p ON p.action = 'pay' AND p.session_id = o.session_id AND p.category_id = o.category_id AND p.t >= o.t
+WHERE k.action = 'click' GROUP BY k.category_id"""
+
+
+def related_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For each clicked product, the ten others clicked by the most of the same users."""
+    return behaviour.related_products(_visit_actions(spark, folder), 10)
+
+
+RELATED_PRODUCTS_SQL = """
+WITH p AS (SELECT DISTINCT user_id, click_product_id AS id FROM visit_action WHERE click_product_id <> -1),
+n AS (SELECT a.id AS product_id, b.id AS related_product_id, count(*) AS users FROM p a JOIN p b USING (user_id) WHERE a.id <> b.id GROUP BY ALL)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, related_product_id, users FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY users DESC, related_product_id) AS rank FROM n)
+WHERE rank <= 10"""
+
+
+def search_click_through(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search keyword: searches, and those that led to a click before the session's next search."""
+    return behaviour.search_click_through(_visit_actions(spark, folder))
+
+
+SEARCH_CLICK_THROUGH_SQL = """
+WITH s AS (
+  SELECT session_id, action_time AS t, search_keyword, (
+    SELECT min(n.action_time) FROM visit_action n
+    WHERE n.session_id = v.session_id AND n.search_keyword IS NOT NULL AND n.action_time > v.action_time) AS until
+  FROM visit_action v WHERE search_keyword IS NOT NULL),
+l AS (
+  SELECT search_keyword, EXISTS (
+    SELECT 1 FROM visit_action c WHERE c.session_id = s.session_id AND c.click_category_id <> -1
+      AND c.action_time > s.t AND c.action_time < coalesce(s.until, '~')) AS led
+  FROM s)
+SELECT search_keyword, count(*) AS searches, count(*) FILTER (WHERE led) AS with_click FROM l GROUP BY search_keyword"""
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per session: when it began and ended, and what happened in it."""
+    return behaviour.session_summary(_visit_actions(spark, folder))
+
+
+SESSION_SUMMARY_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN regexp_full_match(action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+      AND TRY_CAST(action_time AS TIMESTAMP) IS NOT NULL THEN action_time END AS t,
+    CASE WHEN click_category_id <> -1 THEN 'click' WHEN order_category_ids IS NOT NULL THEN 'order'
+      WHEN pay_category_ids IS NOT NULL THEN 'pay' END AS kind
+  FROM visit_action)
+SELECT session_id, min(t) AS start_time, max(t) AS end_time,
+  date_diff('second', min(t)::TIMESTAMP, max(t)::TIMESTAMP) AS seconds, count(*) AS actions, count(search_keyword) AS searches,
+  count(*) FILTER (WHERE kind = 'click') AS clicks, count(*) FILTER (WHERE kind = 'order') AS orders,
+  count(*) FILTER (WHERE kind = 'pay') AS payments
+FROM r GROUP BY session_id"""
+
+
 def category_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
     """Click, order and pay counts for every category, stored as a Parquet table."""
     out = work_dir(spark, "category_funnel")

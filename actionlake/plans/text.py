@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from actionlake.operators import text as tx
-from actionlake.sources.files import read_table, read_text, write_text
+from actionlake.session import work_dir
+from actionlake.sources.files import read_table, read_text, write_parquet, write_text
 
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +35,21 @@ t AS (SELECT CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::V
 SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest(toks) AS word FROM t) GROUP BY word"""
 
 
+def search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Word index of all documents, written in order of words so that a look-up reads few files."""
+    index = tx.search_index(read_table(spark, folder, "documents"))
+    out = work_dir(spark, "search_index")
+    write_parquet(index.repartitionByRange("word", "doc_id").sortWithinPartitions("word", "doc_id"), out)
+    return spark.read.schema(index.schema).parquet(out)
+
+
+SEARCH_INDEX_SQL = """
+WITH w AS (SELECT doc_id, unnest(string_split_regex(text, '[ \\n]+')) AS word FROM documents WHERE text IS NOT NULL),
+c AS (SELECT word, doc_id, count(*)::BIGINT AS count FROM w WHERE word <> '' GROUP BY ALL)
+SELECT word, doc_id, count,
+  count * ln((SELECT count(*) FROM documents WHERE text IS NOT NULL) / count(*) OVER (PARTITION BY word)) AS weight FROM c"""
+
+
 def word_count_files(spark: SparkSession, text_folder: str, out_path: str) -> DataFrame:
     """Count words over every line of the text files in ``text_folder``.
 
