@@ -3,6 +3,9 @@
 Signatures only propose which documents to compare.  Documents that share a band
 form families; the documents of a family are compared by their full shingle sets,
 which finds every link that joins two parts of a component, without listing pairs.
+A family too large for one task is cut into blocks.  Some of its documents join every
+block, which mostly shows all copies to be one component in a single pass; only those
+left outside it are then compared with the other blocks.
 """
 
 from __future__ import annotations
@@ -11,16 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from actionlake.llm.components import connected_components
 from actionlake.llm.words import SPACE, mix, shingle_hashes, slices, word_hashes
+from actionlake.operators.graph import connected_components
 from actionlake.session import work_dir
 
 BANDS, ROWS = 28, 4
 #: Shingles of a family that one task compares with as many others at most; larger families are cut into blocks.
 BLOCK_SHINGLES = 500_000
+#: Documents of a large family that are compared with all its blocks, on average.
+LEADERS = 16
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -106,6 +111,22 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tup
     return links
 
 
+def _dealt(parts: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(parts)).cast("int")
+
+
+def _all(parts: str) -> Column:
+    return F.sequence(F.lit(0), F.col(parts) - 1)
+
+
+def _outside(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of families with several blocks that are not in their family's largest component so far."""
+    found = members.where("blocks > 1").join(roots.withColumnRenamed("root", "component"), "node", "left")
+    counted = found.where("component is not null").groupBy("root", "component").agg(F.count("*").alias("n"))
+    largest = counted.groupBy("root").agg(F.max(F.struct("n", "component")).alias("largest"))
+    return found.join(largest, "root", "left").where(~F.col("component").eqNullSafe(F.col("largest.component")) | F.col("component").isNull()).select(members.columns)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs`` (doc_id, text).
 
@@ -131,10 +152,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5) -> Dat
     families = connected_components(banded.join(shared, ["band", "value"]).select(F.col("doc_id").alias("a"), "b"))
 
     members = families.join(firsts.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = members.join(blocks, "root").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tasks = others.select(F.col("node").alias("doc_id"), "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    sizes = members.groupBy("root").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.ceil(F.count("*") / LEADERS).alias("apart")
+    )
+    members.join(sizes, "root").withColumn("block", _dealt("blocks")).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
 
     def compare(group: pa.Table) -> pa.Table:
         texts = group["text"].combine_chunks()
@@ -142,10 +164,25 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5) -> Dat
         links = link_sets(group["doc_id"].to_numpy(), sets, percent)
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(tasks, "doc_id")
-    links = texts.groupBy("root", "i", "j").applyInArrow(compare, "a long, b long")
+    def linked(tasks: DataFrame) -> DataFrame:
+        """Links among the documents of each task (node, root, i, j)."""
+        texts = docs.select(F.col("doc_id").cast("long"), "text").join(tasks.withColumnRenamed("node", "doc_id"), "doc_id")
+        return texts.groupBy("root", "i", "j").applyInArrow(compare, "a long, b long")
+
+    leads = F.pmod(F.xxhash64("node", F.lit("leader")), F.col("apart")) == 0
+    within = F.explode(F.when(leads, _all("blocks")).otherwise(F.array("block")))
+    linked(members.select("node", "root", within.alias("i"), F.lit(0).alias("j"))).write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
     roots = connected_components(links)
 
+    _outside(members, roots).write.parquet(f"{folder}/outside")
+    outside = spark.read.parquet(f"{folder}/outside")
+    if not outside.isEmpty():
+        parts = outside.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
+        left = outside.join(parts, "root").select("node", "root", _dealt("parts").alias("i"), F.explode(_all("blocks")).alias("j"))
+        others = members.join(parts, "root").select("node", "root", F.explode(_all("parts")).alias("i"), F.col("block").alias("j"))
+        roots = connected_components(links.unionByName(linked(left.unionByName(others).distinct())))
+
     named = sketches.select("doc_id", *digest).join(copies, digest, "left").join(roots, F.col("first") == F.col("node"), "left")
     component = F.coalesce("root", "first", "doc_id")
     return named.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(

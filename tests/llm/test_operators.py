@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from actionlake.llm import contamination, jobs, language_model, languages, licences, near_duplicates, neighbours, packing, repeated_lines, tokens, toxicity
-from actionlake.llm.components import connected_components
+from actionlake.operators.graph import connected_components
 
 SCHEMA = "doc_id long, text string, source string, n_tokens string"
 WORDS = [f"w{k}" for k in range(400)] + ["Ärger", "naïve", "ñandú"]
@@ -60,6 +60,24 @@ def test_near_duplicates(spark, texts):
     assert near_duplicates.near_duplicates(corpus(spark, [])).count() == 0
 
 
+def test_a_family_cut_into_blocks_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 400)
+    monkeypatch.setattr(near_duplicates, "LEADERS", 2)
+    words = [f"w{k}" for k in range(200)]
+    # windows four words apart are linked, those six apart are not
+    firsts = [*range(0, 60, 4), *range(62, 90, 4), *range(96, 120, 6)]
+    random.Random(5).shuffle(firsts)
+    sets = [{tuple(words[k + i : k + i + 5]) for i in range(56)} for k in firsts]
+    least = list(range(len(sets)))
+    for _ in sets:
+        for a, b in itertools.combinations(range(len(sets)), 2):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                least[a] = least[b] = min(least[a], least[b])
+    assert 2 < len(set(least)) < len(sets)
+    found = near_duplicates.near_duplicates(corpus(spark, [" ".join(words[k : k + 60]) for k in firsts])).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(least))
+
+
 def test_links_of_a_family_join_what_any_chain_joins():
     sets = [np.arange(k, k + 100, dtype=np.uint64) for k in range(0, 60, 6)] + [np.arange(500, 600, dtype=np.uint64)]
     links = near_duplicates.link_sets(np.arange(len(sets)), sets, 85)
