@@ -62,13 +62,19 @@ JOBS = {
     "document_word_count": (text.document_word_count, text.DOCUMENT_WORD_COUNT_SQL),
     "tokenize_lines": (text.tokenize_lines, text.TOKENIZE_LINES_SQL),
     "keyword_counts": (dataflow.keyword_counts, dataflow.KEYWORD_COUNTS_SQL),
+    "category_conversion": (clickstream.category_conversion, clickstream.CATEGORY_CONVERSION_SQL),
+    "related_products": (clickstream.related_products, clickstream.RELATED_PRODUCTS_SQL),
+    "search_click_through": (clickstream.search_click_through, clickstream.SEARCH_CLICK_THROUGH_SQL),
+    "session_summary": (clickstream.session_summary, clickstream.SESSION_SUMMARY_SQL),
+    "shared_device_alerts": (streams.shared_device_alerts, streams.SHARED_DEVICE_ALERTS_SQL),
+    "search_index": (text.search_index, text.SEARCH_INDEX_SQL),
 }
 
 
 def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    return v
+    return float(f"{v:.12g}") if isinstance(v, float) else v
 
 
 @pytest.fixture(scope="module")
