@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 #: Neighbouring repeated lines are removed if they hold this many words together.
 LEAST_WORDS = 20
 
-_LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("words", pa.int32()), ("digest", pa.binary())])
+_LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("turn", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("words", pa.int32()), ("digest", pa.binary())])
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line that has words: its place, its size, and a digest without case and with white space evened out."""
+    """Every line that has words: its place, its turn among such lines, its size, and a digest without case and with white space evened out."""
     for batch in batches:
         rows: list[tuple] = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            start = 0
+            start = turn = 0
             for number, line in enumerate(text.as_py().split("\n")):
                 if words := line.lower().split():
                     digest = hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
-                    rows.append((doc_id, number, start, len(line), len(words), digest))
+                    rows.append((doc_id, number, turn, start, len(line), len(words), digest))
+                    turn += 1
                 start += len(line) + 1
             if len(rows) > 50_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _LINES)], schema=_LINES)
@@ -38,17 +39,18 @@ def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
     The first occurrence by (doc_id, line) stays.  Later ones are returned if they hold
     ``least_words`` words or more together with the repeated lines next to them, so that
-    short common lines between original text are left alone.  Returns ``doc_id``,
+    short common lines between original text are left alone.  Blank lines don't part
+    neighbours, and aren't returned themselves.  Returns ``doc_id``,
     ``line`` (from 0), and ``start`` and ``length`` in characters of the original text.
     Null texts and rows without an id have no spans.  Copies of a whole row count as one
     document.
     """
     whole = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    lines = whole.mapInArrow(_lines, "doc_id long, line int, start long, length long, words int, digest binary")
+    lines = whole.mapInArrow(_lines, "doc_id long, line int, turn int, start long, length long, words int, digest binary")
     place = F.struct("doc_id", "line")
     shared = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     later = lines.join(shared.select("digest", "first"), "digest").where(place > F.col("first")).drop("digest", "first").distinct()
-    runs = later.withColumn("run", F.col("line") - F.row_number().over(Window.partitionBy("doc_id").orderBy("line")))
+    runs = later.withColumn("run", F.col("turn") - F.row_number().over(Window.partitionBy("doc_id").orderBy("turn")))
     held = F.sum("words").over(Window.partitionBy("doc_id", "run"))
     return runs.withColumn("held", held).where(F.col("held") >= least_words).select("doc_id", "line", "start", "length")
 

@@ -102,6 +102,14 @@ def test_repeated_lines_go_but_short_common_ones_stay(spark):
     assert found[4].text is None and found[5].removed is None and len(found) == 7
 
 
+def test_a_repeated_passage_goes_whole_across_blank_lines(spark):
+    passage = [" ".join(WORDS[k : k + 8]) for k in range(0, 32, 8)]
+    docs = corpus(spark, ["\n\n".join(passage), "\n\n".join(["own", *passage, "end"]), "\n \n".join([passage[0], "between", *passage[1:3]])])
+    found = [(r.doc_id, r.line, r.start) for r in repeated_lines.repeated_spans(docs).collect()]
+    starts = [len("\n\n".join(["own", *passage[:k]])) + 2 for k in range(4)]
+    assert sorted(found) == [(1, 2 * k + 2, start) for k, start in enumerate(starts)]
+
+
 def test_packing_places_every_token_without_conflicts(spark):
     rng = random.Random(5)
     rows = [(k, rng.choice(["a", "b", "c", None, str(k)]), rng.randint(1, 250), rng.choice([1, 2, None])) for k in range(300)]
