@@ -6,13 +6,12 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from actionlake.llm.near_duplicates import near_duplicates
 from actionlake.llm.tokens import encode_texts
-from actionlake.llm.words import SPACE, shingle_hashes, slices, word_hashes
 from actionlake.session import work_dir
 
 #: Documents packed together on average.  More of them fill sequences hardly better.
@@ -22,21 +21,18 @@ GROUP_DOCS = 4000
 def measure(docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id``, ``source``, ``n_tokens`` (end token included) and ``cluster`` of every document.
 
-    The cluster is the smallest hash among the document's runs of five words: copies
-    share it always, near copies mostly.  It is null for a text without words.
+    Documents that share 80 % of their five-word runs, or are linked by a chain of such
+    documents, have one cluster.  It is null for a row without an id.
     """
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = [n for _, _, part in encode_texts(batch["text"], definition) for n in (part + 1).tolist()]
-            clusters = []
-            for _, texts in slices(batch["text"], 1 << 20):
-                words, offsets = word_hashes(texts, SPACE)
-                clusters += [int(shingle_hashes(words[a:b], 5).min().view(np.int64)) if b > a else None for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["source"], pa.array(counts, pa.int64()), pa.array(clusters, pa.int64())], names=["doc_id", "source", "n_tokens", "cluster"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["source"], pa.array(counts, pa.int64())], names=["doc_id", "source", "n_tokens"])
 
     columns = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
-    return columns.mapInArrow(sizes, "doc_id long, source string, n_tokens long, cluster long")
+    clusters = near_duplicates(docs, percent=80).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
+    return columns.mapInArrow(sizes, "doc_id long, source string, n_tokens long").join(clusters, "doc_id", "left")
 
 
 def best_fit(lengths: list[int], marks: list[tuple[int, int]], capacity: int) -> list[tuple[int, int]]:
