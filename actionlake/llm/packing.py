@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from actionlake.llm.encoder import encode_texts
 from actionlake.llm.near_duplicates import near_duplicates
-from actionlake.llm.tokens import encode_texts
 from actionlake.session import work_dir
 
 #: Documents packed together on average.  More of them fill sequences hardly better.

@@ -10,84 +10,21 @@ table: Spark commits them as one, and any file system that it knows can hold the
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from actionlake.llm.words import slices
+from actionlake.llm.encoder import encode_texts
 
 CHUNK_SCHEMA = (
     "shard int, before long, n_ids long, doc_ids array<long>, lengths array<long>, "
     "block_ids int, planes int, plane_ends array<long>, payload binary"
 )
-#: Words remembered since the older ones were set aside; of those, the ones that come again are kept.
-_KNOWN_WORDS = 200_000
-
-
-class _Encoder:
-    """Encodes texts word by word, remembering the ids of words already seen.
-
-    The vocabulary's pre-tokenizer never joins text across white space, nor a
-    letter with a following full stop or comma, so the ids are those of the whole text.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
-        stem = word.rstrip(".,")
-        return (stem, word[len(stem) :]) if len(stem) < len(word) and stem and stem[-1].isalpha() else (word,)
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as 32-bit integers, packed because a remembered list takes several times the memory."""
-        parts = [self._parts(word) for word in words]
-        wanted = set(chain.from_iterable(parts)) - self.known.keys()
-        again = wanted & self.older.keys()
-        self.known.update((part, self.older[part]) for part in again)
-        new = wanted - again
-        self.known.update((part, array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()) for part in new)
-        return [self.known[p[0]] if len(p) == 1 else self.known[p[0]] + self.known[p[1]] for p in parts]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in one array, and how many each text has; a null has none."""
-        words = pc.ascii_split_whitespace(texts.fill_null(""))
-        ends = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(words), dtype=np.int64))])
-        coded = words.flatten().dictionary_encode()
-        if len(self.known) > _KNOWN_WORDS:
-            self.older, self.known = self.known, {}
-        found = self._ids(coded.dictionary.to_pylist())
-        flat = np.frombuffer(b"".join(found), dtype=np.uint32)
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
-        places = np.asarray(coded.indices)
-        taken = sizes[places]
-        after = np.concatenate([[0], np.cumsum(taken)])
-        shift = np.repeat((np.cumsum(sizes) - sizes)[places] - after[:-1], taken)
-        return flat[shift + np.arange(after[-1])], np.diff(after[ends])
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
-
-
-def encode_texts(texts: pa.Array, definition: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Encode a column in runs of rows: (first row, ids of the run, ids in each row)."""
-    for first, part in slices(texts, 1 << 20):
-        yield first, *_encoder(definition).encode(part)
 
 
 def to_planes(ids: np.ndarray, bits: bool) -> list[bytes]:
