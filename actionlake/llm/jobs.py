@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actionlake.llm import contamination, language_model, languages, licences, near_duplicates, neighbours, packing, repeated_lines, tokens, toxicity
+from actionlake.llm import contamination, language_model, languages, licences, near_duplicates, neighbours, packing, phrases, repeated_lines, tokens, toxicity
 from actionlake.session import work_dir
 
 END_ID = 2
@@ -90,3 +90,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors to every vector whose id is divisible by 20."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
