@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actionlake.llm import contamination, language_model, languages, licences, near_duplicates, neighbours, packing, phrases, repeated_lines, tokens, toxicity
+from actionlake.llm import contamination, language_model, languages, licences, mixtures, near_duplicates, neighbours, packing, phrases, repeated_lines, tokens, toxicity
 from actionlake.session import work_dir
 
 END_ID = 2
@@ -95,3 +95,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def mixed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens, with every source spread evenly over them."""
+    return mixtures.pack_mixture(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"))
