@@ -133,7 +133,7 @@ def pack_mixture(docs: DataFrame, definition: str, end_id: int = 0, capacity: in
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "mixture")
-    encode_documents(docs, definition, end_id).write.parquet(f"{folder}/tokens")
+    encode_documents(docs, definition, end_id).write.option("compression", "zstd").parquet(f"{folder}/tokens")
     tokens = spark.read.parquet(f"{folder}/tokens")
 
     # where each task's documents begin in the queue of their source

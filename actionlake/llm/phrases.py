@@ -1,9 +1,9 @@
 """Word phrases that occur more often than their parts would by chance.
 
-Phrases are counted exactly, in three readings of the texts: words, then pairs of
-frequent words, then longer phrases all of whose pairs are frequent.  Each task counts in
-a trie of word ids with hash tables at its leaves.  When the trie is full, its largest
-subtrees leave it as sorted runs; the runs of all tasks meet by prefix and are added up.
+Two readings of the texts find out, by hashes alone, which words and then which pairs of
+them are frequent.  The third counts the phrases made of those exactly.  Each of its tasks
+counts in a trie of word ids with hash tables at its leaves.  When the trie is full, its
+largest subtrees leave it as sorted runs; the runs of all tasks meet by prefix and are added up.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ FILTER_BITS = 1 << 26
 BURST, ROOM = 2_000, 300_000
 #: Words whose ids a task remembers.
 KNOWN_WORDS = 500_000
+#: Distinct hashes that a task adds up before it hands them on.
+HELD_HASHES = 2_000_000
 #: Bytes of text whose phrases are counted together before they enter the trie.
 STRETCH = 4 << 20
 
@@ -92,8 +94,8 @@ class PhraseTrie:
 
 
 def phrase_hashes(group: str, words: Iterable[bytes]) -> np.ndarray:
-    """One hash for each word of a group of texts."""
-    seed = xxh64_intdigest(group) & 0xFFFFFFFF
+    """One hash for each word of a group of texts, the same as Spark's ``xxhash64`` of the two."""
+    seed = xxh64_intdigest(group, 42)
     return np.array([xxh64_intdigest(word, seed) for word in words], dtype=np.uint64)
 
 
@@ -148,30 +150,85 @@ def _pieces(texts: list[str]) -> Iterator[list[bytes]]:
         start = end
 
 
-def _phrases(ids: np.ndarray, linked: np.ndarray, sizes: range) -> Iterator[tuple[tuple, int]]:
-    """Every phrase of ``sizes`` words, with its count, in which each word is linked with the next."""
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """The words of all texts in stretches, each of one group."""
+    for batch in batches:
+        for first, part in slices(batch["text"], STRETCH):
+            of_group = defaultdict(list)
+            for group, text in zip(batch["group"].slice(first, len(part)).to_pylist(), part.to_pylist()):
+                of_group[group].append(text)
+            for group, held in of_group.items():
+                for words in _pieces(held):
+                    yield group, words
+
+
+def frequent(texts: DataFrame, least: int, words: np.ndarray | None = None) -> np.ndarray:
+    """A filter with every word that occurs ``least`` times in its group of ``texts`` (group, text), or, given the filter ``words``, every such pair of them."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, held, size = _Words(words), [], 0
+
+        def added() -> tuple[np.ndarray, np.ndarray]:
+            keys, places = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+            return keys, np.bincount(places, np.concatenate([n for _, n in held])).astype(np.int64)
+
+        def rows(keys: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for k in range(0, len(keys), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(keys[k : k + 100_000].view(np.int64)), pa.array(times[k : k + 100_000])], names=["key", "times"])
+
+        for group, found in _read(batches):
+            ids = known.of(group, found)
+            if words is None:
+                keys = known.hashes[ids[ids >= 0]]
+            else:
+                at = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
+                keys = _joined(known.hashes[ids[at]], known.hashes[ids[at + 1]])
+            held.append(np.unique(keys, return_counts=True))
+            size += len(held[-1][0])
+            if size > HELD_HASHES:
+                held = [added()]
+                size = len(held[0][0])
+                if size > HELD_HASHES // 2:
+                    yield from rows(*held[0])
+                    held, size = [], 0
+            if known.full:
+                known = _Words(words)
+        if held:
+            yield from rows(*added())
+
+    found = texts.mapInArrow(gather, "key long, times long").repartition("key").groupBy("key").agg(F.sum("times").alias("a")).where(F.col("a") >= least)
+    place = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
+    parts = found.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(0x7FFF))).alias("bits"))
+    bits = np.zeros((FILTER_BITS >> 15, 4096), dtype=np.uint8)
+    for row in parts.collect():  # at most FILTER_BITS bits in all
+        bits[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
+    return bits.ravel()
+
+
+def _phrases(ids: np.ndarray, linked: np.ndarray, longest: int) -> Iterator[tuple[tuple, int]]:
+    """Every phrase of up to ``longest`` words, with its count, in which each word is linked with the next."""
     whole = ids >= 0
-    for size in range(1, sizes.stop):
+    for size in range(1, longest + 1):
         if size > 1:
             whole = whole[:-1] & linked[size - 2 :]
-        if size in sizes:
-            starts = np.flatnonzero(whole)
-            codes = ids[starts]
-            for k in range(1, size):
-                codes = np.unique(codes * (int(ids.max()) + 1) + ids[starts + k], return_inverse=True)[1]
-            _, first, times = np.unique(codes, return_index=True, return_counts=True)
-            yield from zip(zip(*(ids[starts[first] + k].tolist() for k in range(size))), times.tolist())
+        starts = np.flatnonzero(whole)
+        codes = ids[starts]
+        for k in range(1, size):
+            codes = np.unique(codes * (int(ids.max()) + 1) + ids[starts + k], return_inverse=True)[1]
+        _, first, times = np.unique(codes, return_index=True, return_counts=True)
+        yield from zip(zip(*(ids[starts[first] + k].tolist() for k in range(size))), times.tolist())
 
 
-def count_phrases(texts: DataFrame, sizes: range, words: np.ndarray | None = None, pairs: np.ndarray | None = None) -> DataFrame:
-    """``group``, ``phrase`` and ``a``, its number of occurrences, in ``texts`` (group, text), for phrases of ``sizes`` words.
+def count_phrases(texts: DataFrame, longest: int, words: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """``group``, ``phrase`` and ``a``, its number of occurrences, in ``texts`` (group, text).
 
-    Phrases lie within pieces of text between the marks ``.,;:!?`` and line ends.  Only those
-    count whose words are in the filter ``words`` and whose neighbouring words are in ``pairs``.
+    Phrases have up to ``longest`` words and lie between the marks ``.,;:!?`` and line ends.  Only
+    those count whose words are in the filter ``words`` and whose neighbouring words are in
+    ``pairs``.  The empty phrase stands for all words of the group.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, trie = _Words(words), PhraseTrie()
+        known, trie, totals = _Words(words), PhraseTrie(), defaultdict(int)
 
         def leave(keep: int) -> Iterator[pa.RecordBatch]:
             rows: list[tuple] = []
@@ -181,49 +238,25 @@ def count_phrases(texts: DataFrame, sizes: range, words: np.ndarray | None = Non
                     rows = []
                 rows += [(known.names[phrase[0]][0], b" ".join([known.names[k][1] for k in phrase]).decode(), times) for phrase, times in run or []]
 
-        for batch in batches:
-            for first, part in slices(batch["text"], STRETCH):
-                of_group = defaultdict(list)
-                for group, text in zip(batch["group"].slice(first, len(part)).to_pylist(), part.to_pylist()):
-                    of_group[group].append(text)
-                for group, held in of_group.items():
-                    for found in _pieces(held):
-                        ids = known.of(group, found)
-                        linked = (ids[:-1] >= 0) & (ids[1:] >= 0)
-                        if pairs is not None:
-                            at = np.flatnonzero(linked)
-                            linked[at] = _in(pairs, _joined(known.hashes[ids[at]], known.hashes[ids[at + 1]]))
-                        trie.add(_phrases(ids, linked, sizes))
-                        if known.full or len(trie.leaves) > ROOM:
-                            yield from leave(0)
-                            known, trie = _Words(words), PhraseTrie()
-                        elif trie.size > ROOM:
-                            yield from leave(ROOM // 2)
+        for group, found in _read(batches):
+            totals[group] += len(found) - found.count(b".")
+            ids = known.of(group, found)
+            linked = (ids[:-1] >= 0) & (ids[1:] >= 0)
+            at = np.flatnonzero(linked)
+            linked[at] = _in(pairs, _joined(known.hashes[ids[at]], known.hashes[ids[at + 1]]))
+            trie.add(_phrases(ids, linked, longest))
+            if known.full or len(trie.leaves) > ROOM:
+                yield from leave(0)
+                known, trie = _Words(words), PhraseTrie()
+            elif trie.size > ROOM:
+                yield from leave(ROOM // 2)
         yield from leave(0)
+        yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.string()), pa.array([""] * len(totals), pa.string()), pa.array(totals.values(), pa.int64())], names=["group", "phrase", "times"])
 
     runs = texts.mapInArrow(gather, "group string, phrase string, times long").withColumn("prefix", F.substring_index("phrase", " ", 3))
     return runs.repartition("group", "prefix").groupBy("group", "prefix", "phrase").agg(F.sum("times").alias("a")).drop("prefix")
 
 
-def frequent_filter(phrases: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit for each row of ``phrases`` (group, phrase), which are words or pairs."""
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for group, phrase in zip(batch["group"].to_pylist(), batch["phrase"].to_pylist()):
-                hashes = phrase_hashes(group, phrase.encode().split())
-                found.append(hashes[:1] if len(hashes) == 1 else _joined(hashes[:1], hashes[1:]))
-            at = np.concatenate([np.zeros(0, dtype=np.uint64), *found]) % np.uint64(FILTER_BITS)
-            yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(15)).astype(np.int64)), pa.array((at & np.uint64(0x7FFF)).astype(np.int64))], names=["part", "bit"])
-
-    parts = phrases.select("group", "phrase").mapInArrow(places, "part long, bit long").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    found = np.zeros((FILTER_BITS >> 15, 4096), dtype=np.uint8)
-    for row in parts.collect():  # at most FILTER_BITS bits in all
-        found[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
-    return found.ravel()
-
-
 def _first(frame: DataFrame, most: int, group: list[str | Column]) -> DataFrame:
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     return frame.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")).where(F.col("rank") <= most)
@@ -244,20 +277,11 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, absorbed:
     folder = work_dir(spark, "phrases")
     texts = docs.where("text is not null").select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("group"), "text")
 
-    def stored(name: str, frame: DataFrame) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    often = F.col("a") >= least
-    all_words = stored("words", count_phrases(texts, range(1, 2)))
-    total = all_words.groupBy("group").agg(F.sum("a").alias("n"))
-    words = all_words.where(often)
-    in_words = frequent_filter(words)
-    pairs = stored("pairs", count_phrases(texts, range(2, 3), in_words).where(often))
-    longer = stored("longer", count_phrases(texts, range(3, longest + 1), in_words, frequent_filter(pairs)).where(often))
-
-    candidates = pairs.unionByName(longer)
-    counts = words.unionByName(candidates)
+    words = frequent(texts, least)
+    count_phrases(texts, longest, words, frequent(texts, least, words)).where((F.col("a") >= least) | (F.col("phrase") == "")).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    total = counts.where("phrase = ''").select("group", F.col("a").alias("n"))
+    candidates = counts.where("phrase like '% %'")
     parts = F.split("phrase", " ")
     size = F.size(parts)
     cut = candidates.withColumn("k", F.explode(F.sequence(F.lit(1), size - 1)))
@@ -268,7 +292,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, absorbed:
 
     # A phrase is no rarer than what holds it, so the phrases one word longer tell.
     within = F.explode(F.array(F.array_join(F.slice(parts, F.lit(1), size - 1), " "), F.array_join(F.slice(parts, F.lit(2), size - 1), " ")))
-    holders = longer.select("group", within.alias("phrase"), "a").groupBy("group", "phrase").agg(F.max("a").alias("held"))
+    holders = candidates.where(size > 2).select("group", within.alias("phrase"), "a").groupBy("group", "phrase").agg(F.max("a").alias("held"))
     kept = scored.join(holders, ["group", "phrase"], "left").where(F.col("held").isNull() | (100 * F.col("held") < absorbed * F.col("a")))
     rows = kept.select(F.col("group").alias("lang"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
     # ranked in shares first, so that no task gets all phrases of a large language
