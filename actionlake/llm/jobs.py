@@ -63,8 +63,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, with the lines that earlier ones hold taken out, and where those were."""
-    return repeated_lines.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    """All documents, with the passages that earlier ones hold taken out, and where those were."""
+    return repeated_lines.drop_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"), removed="removed")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

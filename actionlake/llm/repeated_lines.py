@@ -1,70 +1,113 @@
-"""Removal of lines that repeat across a corpus."""
+"""Removal of passages that repeat across a corpus.
+
+Units of text are lines, and long lines are cut further after sentences and after words
+that their hash picks.  So a passage is cut alike wherever it stands, also if it begins and
+ends inside a line.  Units are compared by their digests alone.
+"""
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from actionlake.llm.words import SPACE, hash_spans, mix, slices, text_bytes, word_spans
+
+#: Neighbouring repeated units are removed if they hold this many words together.
+LEAST_WORDS = 25
+#: One in so many words ends a unit.
+UNIT_WORDS = 8
 
-#: Neighbouring repeated lines are removed if they hold this many words together.
-LEAST_WORDS = 20
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_ENDS = np.isin(np.arange(256), list(b".!?"))
 
-_LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("turn", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("words", pa.int32()), ("digest", pa.binary())])
+
+def text_units(texts: pa.Array) -> dict[str, np.ndarray]:
+    """Every unit of some texts: its text, number within it, first character, the character at which the next unit begins, words and digest.
+
+    Digests ignore the case of A-Z and how much white space parts the words.
+    """
+    data, offsets = text_bytes(texts)
+    starts, ends = word_spans(data, offsets, SPACE)
+    if not len(starts):
+        return {name: np.zeros(0, dtype=np.int64) for name in ("text", "unit", "start", "stop", "words", "digest")}
+    hashes = hash_spans(data, starts, ends)
+    owner = np.searchsorted(offsets, starts, side="right") - 1
+    lines = np.cumsum(data == 10)[starts]
+    closed = _ENDS[data[ends - 1]] | (hashes % np.uint64(UNIT_WORDS) == 0)
+    closed[:-1] |= (owner[1:] != owner[:-1]) | (lines[1:] != lines[:-1])
+    last = np.append(np.flatnonzero(closed[:-1]), len(starts) - 1)
+    first = np.append(0, last[:-1] + 1)
+    sizes = last - first + 1
+    place = np.arange(len(starts)) - np.repeat(first, sizes)
+    digests = mix(np.add.reduceat(mix(hashes + place.astype(np.uint64) * _STEP), first) + sizes.astype(np.uint64))
+    # characters before each byte: every byte but those that continue one
+    characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    text = owner[first]
+    following = np.append(starts[first[1:]], len(data))
+    stops = np.minimum(following, offsets[text + 1])
+    before = np.searchsorted(text, text)
+    begins = characters[offsets[text]]
+    return {
+        "text": text, "unit": np.arange(len(text)) - before, "start": characters[starts[first]] - begins,
+        "stop": characters[stops] - begins, "words": sizes, "digest": digests.view(np.int64),
+    }
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line that has words: its place, its turn among such lines, its size, and a digest without case and with white space evened out."""
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows: list[tuple] = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            start = turn = 0
-            for number, line in enumerate(text.as_py().split("\n")):
-                if words := line.lower().split():
-                    digest = hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
-                    rows.append((doc_id, number, turn, start, len(line), len(words), digest))
-                    turn += 1
-                start += len(line) + 1
-            if len(rows) > 50_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _LINES)], schema=_LINES)
-                rows = []
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _LINES)], schema=_LINES)
+        for first, texts in slices(batch["text"], 1 << 20):
+            found = text_units(texts)
+            ids = batch["doc_id"].slice(first, len(texts)).take(pa.array(found.pop("text")))
+            yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, pa.int64()) for c in found.values())], names=["doc_id", *found])
 
 
 def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Lines of ``docs`` (doc_id, text) that an earlier document, or an earlier line of their own, holds already.
-
-    The first occurrence by (doc_id, line) stays.  Later ones are returned if they hold
-    ``least_words`` words or more together with the repeated lines next to them, so that
-    short common lines between original text are left alone.  Blank lines don't part
-    neighbours, and aren't returned themselves.  Returns ``doc_id``,
-    ``line`` (from 0), and ``start`` and ``length`` in characters of the original text.
-    Null texts and rows without an id have no spans.  Copies of a whole row count as one
-    document.
+    """Passages of ``docs`` (doc_id, text) that an earlier document, or an earlier place of their own, holds already.
+
+    The first occurrence by (doc_id, place) stays.  Later ones are returned if neighbouring
+    repeated units hold ``least_words`` words or more together, so that short common lines
+    between original text are left alone.  Returns ``doc_id``, and ``start`` and ``length`` in
+    characters of the original text, with the white space that follows.  Null texts and rows
+    without an id have no spans.  Copies of a whole row count as one document.
     """
     whole = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    lines = whole.mapInArrow(_lines, "doc_id long, line int, turn int, start long, length long, words int, digest binary")
-    place = F.struct("doc_id", "line")
-    shared = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    later = lines.join(shared.select("digest", "first"), "digest").where(place > F.col("first")).drop("digest", "first").distinct()
-    runs = later.withColumn("run", F.col("turn") - F.row_number().over(Window.partitionBy("doc_id").orderBy("turn")))
-    held = F.sum("words").over(Window.partitionBy("doc_id", "run"))
-    return runs.withColumn("held", held).where(F.col("held") >= least_words).select("doc_id", "line", "start", "length")
+    units = whole.mapInArrow(_units, "doc_id long, unit long, start long, stop long, words long, digest long")
+    place = F.struct("doc_id", "unit")
+    shared = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    later = units.join(shared.select("digest", "first"), "digest").where(place > F.col("first")).drop("digest", "first").distinct()
+    runs = later.withColumn("run", F.col("unit") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit")))
+    spans = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words"))
+    return spans.where(F.col("words") >= least_words).select("doc_id", "start", (F.col("stop") - F.col("start")).alias("length"))
+
+
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    """Texts without their spans, which are in order."""
+
+    def cut(text: str, removed: list) -> str:
+        at, left = 0, []
+        for span in removed:
+            left.append(text[at : span["start"]])
+            at = span["start"] + span["length"]
+        return "".join([*left, text[at:]])
+
+    return pd.Series([text if removed is None else cut(text, removed) for text, removed in zip(texts, spans)], dtype=object)
 
 
-def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` with the lines of :func:`repeated_spans` taken out of ``text``, and ``removed`` as last column.
+def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, removed: str | None = None) -> DataFrame:
+    """``docs`` with the passages of :func:`repeated_spans` taken out of ``text``.
 
-    ``removed`` lists ``line``, ``start`` and ``length`` of what was taken, in the
-    original text; it is null where nothing was.  All rows and other columns stay; a
-    text of which nothing is left is empty.
+    ``removed`` names a column to add, which must be new: it lists ``start`` and ``length`` of what was
+    taken, in the original text, and is null where nothing was.  All rows and other columns
+    stay; a text of which nothing is left is empty.
     """
-    spans = repeated_spans(docs, least_words).groupBy(F.col("doc_id").alias("__of")).agg(F.sort_array(F.collect_list(F.struct("line", "start", "length"))).alias("__removed"))
-    lines = F.split("text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__removed.line"))
-    text = F.when(F.col("__removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda k: F.get(lines, k)), "\n"))
+    spans = repeated_spans(docs, least_words).groupBy(F.col("doc_id").alias("__of")).agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("__removed"))
     joined = docs.join(spans, F.col("doc_id") == F.col("__of"), "left")
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns], F.col("__removed").alias("removed"))
+    columns = [_without("text", "__removed").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    return joined.select(*columns, *([F.col("__removed").alias(removed)] if removed else []))

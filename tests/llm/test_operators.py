@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from actionlake.llm import contamination, jobs, language_model, languages, licences, near_duplicates, neighbours, packing, repeated_lines, tokens, toxicity
+from actionlake.llm.words import SPACE, word_hashes
 from actionlake.operators.graph import connected_components
 
 SCHEMA = "doc_id long, text string, source string, n_tokens string"
@@ -96,18 +98,51 @@ def test_contamination_matches_a_scan(spark, texts):
 def test_repeated_lines_go_but_short_common_ones_stay(spark):
     line, short = " ".join(WORDS[:25]), "all rights reserved"
     docs = corpus(spark, [f"{line}\n{short}", f"own\n{line.upper()}\nend", f"x\n{short}\ny", None, "", line, line], [1, 2, 3, 4, 5, None, 6])
-    found = {r.doc_id: r for r in repeated_lines.drop_repeated_lines(docs).collect()}
+    found = {r.doc_id: r for r in repeated_lines.drop_repeated_passages(docs, removed="removed").collect()}
     assert (found[2].text, found[6].text, found[3].text, found[None].text) == ("own\nend", "", f"x\n{short}\ny", line)
-    assert [tuple(r) for r in found[2].removed] == [(1, 4, len(line))]
+    assert [tuple(r) for r in found[2].removed] == [(4, len(line) + 1)]
     assert found[4].text is None and found[5].removed is None and len(found) == 7
 
 
 def test_a_repeated_passage_goes_whole_across_blank_lines(spark):
     passage = [" ".join(WORDS[k : k + 8]) for k in range(0, 32, 8)]
     docs = corpus(spark, ["\n\n".join(passage), "\n\n".join(["own", *passage, "end"]), "\n \n".join([passage[0], "between", *passage[1:3]])])
-    found = [(r.doc_id, r.line, r.start) for r in repeated_lines.repeated_spans(docs).collect()]
-    starts = [len("\n\n".join(["own", *passage[:k]])) + 2 for k in range(4)]
-    assert sorted(found) == [(1, 2 * k + 2, start) for k, start in enumerate(starts)]
+    assert {r.doc_id: r.text for r in repeated_lines.drop_repeated_passages(docs).collect() if r.doc_id != 0} == {1: "own\n\nend", 2: docs.collect()[2].text}
+
+
+def plain_units(text):
+    """The units of a text, word by word: (first character, next unit's first character, words)."""
+    found, held = [], []
+    words = list(re.finditer(r"[^\t-\r ]+", text))
+    for word, following in zip(words, [*words[1:], None]):
+        held.append(word)
+        hashed = word_hashes(pa.array([word[0]]), SPACE)[0][0]
+        line_ends = following is None or "\n" in text[word.end() : following.start()]
+        if word[0][-1] in ".!?" or hashed % repeated_lines.UNIT_WORDS == 0 or line_ends:
+            found.append((held[0].start(), following.start() if following else len(text), tuple("".join(c.lower() if c.isascii() else c for c in w[0]) for w in held)))
+            held = []
+    return found
+
+
+def test_passages_inside_lines_equal_a_plain_search(spark):
+    rng = random.Random(12)
+    common = [" ".join(rng.choice(WORDS) + rng.choice(["", "", "", ".", "\n", "  "]) for _ in range(60)) for _ in range(3)]
+    texts = [" ".join([*rng.choices(WORDS, k=rng.randint(0, 40)), rng.choice(common), *rng.choices(WORDS, k=rng.randint(0, 40))]) for _ in range(40)]
+    seen, expected = set(), {}
+    for k, text in enumerate(texts):
+        spans, run = [], []
+        for start, stop, words in [*plain_units(text), (None, None, None)]:
+            if words in seen and words:
+                run.append((start, stop, len(words)))
+            else:
+                if sum(n for *_, n in run) >= repeated_lines.LEAST_WORDS:
+                    spans.append((run[0][0], run[-1][1]))
+                run = []
+            seen.add(words)
+        expected[k] = "".join(text[a:b] for a, b in zip([0, *(b for _, b in spans)], [*(a for a, _ in spans), len(text)]))
+    found = {r.doc_id: r.text for r in repeated_lines.drop_repeated_passages(corpus(spark, texts)).collect()}
+    assert found == expected
+    assert sum(len(t.split()) for t in found.values()) < sum(len(t.split()) for t in texts) - 37 * 45
 
 
 def test_packing_places_every_token_without_conflicts(spark):
