@@ -18,11 +18,12 @@ from actionlake.session import work_dir
 GROUP_DOCS = 4000
 
 
-def measure(docs: DataFrame, definition: str) -> DataFrame:
+def measure(docs: DataFrame, definition: str, clusters: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``source``, ``n_tokens`` (end token included) and ``cluster`` of every document.
 
     Documents that share 80 % of their five-word runs, or are linked by a chain of such
-    documents, have one cluster.  It is null for a row without an id.
+    documents, have one cluster, unless ``clusters`` (doc_id, cluster) names them already.  It
+    is null for a row without an id.
     """
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,7 +32,9 @@ def measure(docs: DataFrame, definition: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["source"], pa.array(counts, pa.int64())], names=["doc_id", "source", "n_tokens"])
 
     columns = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
-    clusters = near_duplicates(docs, percent=80).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
+    if clusters is None:
+        clusters = near_duplicates(docs, percent=80).select("doc_id", F.col("component_id").alias("cluster"))
+    clusters = clusters.groupBy("doc_id").agg(F.min("cluster").alias("cluster"))
     return columns.mapInArrow(sizes, "doc_id long, source string, n_tokens long").join(clusters, "doc_id", "left")
 
 
