@@ -27,8 +27,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take lines out of a document's text that an earlier one holds; the document stays."""
-    cleaned = repeated_lines.drop_repeated_lines(docs).drop("removed")
+    """Take passages out of a document's text that an earlier one holds; the document stays."""
+    cleaned = repeated_lines.drop_repeated_passages(docs)
     return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -38,8 +38,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack what is left into training sequences."""
-    return packing.pack_documents(packing.measure(docs, jobs.vocabulary()))
+    """Pack what is left into training sequences; near copies have gone, so each document is a cluster of its own."""
+    clusters = docs.select("doc_id", F.col("doc_id").alias("cluster"))
+    return packing.pack_documents(packing.measure(docs, jobs.vocabulary(), clusters))
 
 
 STAGES = [
