@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from actionlake.functions.json import with_json_object
 from actionlake.functions.time import FIRST_MS, LAST_MS, event_date, event_hour
+from actionlake.operators.carry import carry_forward
 from actionlake.schemas import STARTUP_ACCOUNT_JSON, STARTUP_JSON, STARTUP_TEXT_FIELDS
 
 POSITION = ("kafka_partition", "kafka_offset")
@@ -206,3 +207,38 @@ def retention(pairs: DataFrame, offsets: tuple[int, ...] = (1, 3, 7)) -> DataFra
         F.count(F.lit(1)).alias("dau"),
         *[F.coalesce(F.sum(f"_r{k}"), F.lit(0)).cast("bigint").alias(f"retained_{k}d") for k in offsets],
     )
+
+
+def rolling_devices(pairs: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
+    """Per day with activity: distinct devices active on it or in the days before, for each of ``spans`` days.
+
+    ``pairs`` holds distinct ``(log_date, mid)``.  An active day keeps its device in the count for a
+    whole span, or until the device's next active day takes over.  So each pair adds one on
+    its day and takes one off later, and a running sum over the days gives exact counts;
+    no device is repeated for the days of a span.  Columns: log_date, then ``devices_<n>``.
+    """
+    day = F.unix_date(F.to_date("log_date")).cast("long")
+    following = F.lead("day").over(Window.partitionBy("mid").orderBy("day"))
+    active = pairs.select("mid", day.alias("day")).withColumn("next", following)
+    ends = [F.struct(F.least(F.col("day") + n, F.coalesce("next", F.col("day") + n)).alias("day"), *(F.lit(-1 if m == n else 0).alias(f"d{m}") for m in spans), F.lit(0).alias("starts")) for n in spans]
+    begins = F.struct(F.col("day"), *(F.lit(1).alias(f"d{m}") for m in spans), F.lit(1).alias("starts"))
+    changes = active.select(F.inline(F.array(begins, *ends)))
+    by_day = changes.groupBy("day").agg(*(F.sum(f"d{m}").alias(f"d{m}") for m in spans), F.sum("starts").alias("starts"))
+    so_far = Window.orderBy("day")  # one row for each day of the calendar at most
+    counted = by_day.select("day", "starts", *(F.sum(f"d{m}").over(so_far).alias(f"devices_{m}") for m in spans)).where("starts > 0")
+    return counted.select(F.date_from_unix_date(F.col("day").cast("int")).cast("string").alias("log_date"), *(f"devices_{m}" for m in spans))
+
+
+def app_visits(starts: DataFrame, minutes: int = 30) -> DataFrame:
+    """Visits of each device: starts of which none comes more than ``minutes`` after the one before.
+
+    ``starts`` holds ``mid``, ``ts`` (epoch ms) and the number ``n`` of starts at that time.  A busy
+    device is cut into days, so its starts are put in order by many tasks.  Columns: mid,
+    first_ts, last_ts, starts.
+    """
+    moments = starts.groupBy("mid", "ts").agg(F.sum("n").alias("n"))
+    day = F.floor(F.col("ts") / 86_400_000)
+    after = carry_forward(moments, ["mid"], "ts", F.col("ts"), day, "previous")
+    begins = F.when(F.col("previous").isNull() | (F.col("ts") - F.col("previous") > minutes * 60_000), F.col("ts"))
+    visits = carry_forward(after, ["mid"], "ts", begins, day, "first_ts", own=True)
+    return visits.groupBy("mid", "first_ts").agg(F.max("ts").alias("last_ts"), F.sum("n").alias("starts"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from actionlake.operators.carry import carry_forward
 from actionlake.operators.clickstream import CLICK, ORDER, PAY, classify_actions, visit_action_columns
 
 _REAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -94,3 +95,39 @@ def session_summary(df: DataFrame) -> DataFrame:
     days = F.datediff(F.substring(end, 1, 10).cast("date"), F.substring(start, 1, 10).cast("date")).cast("bigint")
     seconds = days * 86_400 + _second_of_day(end) - _second_of_day(start)
     return found.select("session_id", "start_time", "end_time", seconds.alias("seconds"), "actions", "searches", "clicks", "orders", "payments")
+
+
+def payment_attribution(df: DataFrame) -> DataFrame:
+    """Each payment for a category, with the product that the session clicked last in it before.
+
+    A click at the time of the payment doesn't count; of several clicks at one time the
+    largest product id does.  Without an earlier click both are null.  Columns: session_id,
+    pay_time, category_id, click_time, product_id.
+    """
+    key = ["session_id", "category_id"]
+    clicked = F.col("action") == CLICK
+    steps = classify_actions(df, keep=("session_id", "action_time", "click_product_id")).where(clicked | (F.col("action") == PAY))
+    moments = steps.groupBy(*key, "action_time").agg(
+        F.max(F.when(clicked, F.col("click_product_id"))).alias("product"), F.bool_or(F.col("action") == PAY).alias("paid")
+    )
+    click = F.when(F.col("product").isNotNull(), F.struct(F.col("action_time").alias("time"), "product"))
+    hour = F.substring("action_time", 1, 13)
+    credited = carry_forward(moments, key, "action_time", click, hour, "click").where("paid")
+    return credited.select("session_id", F.col("action_time").alias("pay_time"), "category_id", F.col("click.time").alias("click_time"), F.col("click.product").alias("product_id"))
+
+
+def action_totals(df: DataFrame) -> DataFrame:
+    """Actions and distinct users per date, city and kind of action, with all subtotals.
+
+    A column that a row sums over is null.  Rows are reduced to one per user and
+    combination before they are multiplied for the subtotals.  Columns: date, city_id, action, actions, users.
+    """
+    action, _ = visit_action_columns(df)
+    rows = df.select("date", "city_id", action.alias("action"), "user_id").where(F.col("action").isNotNull())
+    of_user = rows.groupBy("date", "city_id", "action", "user_id").agg(F.count("*").alias("n"))
+    every = F.explode(F.expr("sequence(0, 7)"))
+    kept = [F.when(F.col("_sum").bitwiseAND(F.lit(1 << k)) == 0, F.col(c)).alias(c) for k, c in enumerate(("date", "city_id", "action"))]
+    spread = of_user.withColumn("_sum", every).select("_sum", *kept, "user_id", "n")
+    # users once per combination first, so that the grand total is a sum too
+    users = spread.groupBy("_sum", "date", "city_id", "action", "user_id").agg(F.sum("n").alias("n"))
+    return users.groupBy("_sum", "date", "city_id", "action").agg(F.sum("n").alias("actions"), F.count("*").alias("users")).drop("_sum")

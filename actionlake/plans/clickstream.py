@@ -225,6 +225,30 @@ def merge_daily_funnels(spark: SparkSession, folder: str) -> DataFrame:
 MERGE_DAILY_FUNNELS_SQL = CATEGORY_ACTION_COUNTS_SQL
 
 
+def payment_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment with the product the session clicked last in the paid category."""
+    return behaviour.payment_attribution(_visit_actions(spark, folder))
+
+
+PAYMENT_ATTRIBUTION_SQL = f"""
+WITH c AS ({VISIT_ACTION_CLASSIFIED}),
+p AS (SELECT DISTINCT session_id, action_time AS pay_time, unnest(ids) AS category_id FROM c WHERE action = 'pay'),
+k AS (SELECT session_id, CAST(click_category_id AS VARCHAR) AS category_id, action_time AS click_time, max(click_product_id) AS product_id
+      FROM visit_action WHERE click_category_id <> -1 GROUP BY ALL)
+SELECT p.session_id, pay_time, p.category_id, click_time, product_id
+FROM p ASOF LEFT JOIN k ON p.session_id = k.session_id AND p.category_id = k.category_id AND p.pay_time > k.click_time"""
+
+
+def action_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Actions and users by date, city and kind of action, with all subtotals."""
+    return behaviour.action_totals(_visit_actions(spark, folder))
+
+
+ACTION_TOTALS_SQL = f"""
+SELECT date, city_id, action, count(*) AS actions, count(DISTINCT user_id) AS users
+FROM ({VISIT_ACTION_CLASSIFIED}) WHERE action IS NOT NULL GROUP BY CUBE (date, city_id, action)"""
+
+
 # ---------------------------------------------------------------- raw log lines
 
 

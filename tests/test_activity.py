@@ -150,6 +150,9 @@ def test_values_that_are_not_one_json_object_are_rejected(spark):
         '{"mid": "a", "ts": 1704067200000} tail',
         '{"mid": "a", "ts": 1704067200000}, {"mid": "b", "ts": 1704067200000}',
         '[{"mid": "a", "ts": 1704067200000}]',
+        '{"mid": "a", "ts": 1704067200000}]',
+        '{"mid": "a", "ts": 1704067200000}] tail',
+        '{"mid": "a", "ts": 1704067200000}, {"_end": true}]',
         '{"mid": "a", "ts": 1704067200000000000}',  # nanoseconds: no date within the calendar
         "",
         None,

@@ -24,6 +24,10 @@ JOBS = {
         clickstream.TOP_SESSIONS_PER_TOP_CATEGORY_SQL,
     ),
     "top_products_per_city": (clickstream.top_products_per_city, clickstream.TOP_PRODUCTS_PER_CITY_SQL),
+    "payment_attribution": (clickstream.payment_attribution, clickstream.PAYMENT_ATTRIBUTION_SQL),
+    "action_totals": (clickstream.action_totals, clickstream.ACTION_TOTALS_SQL),
+    "app_visits": (streams.app_visits, streams.APP_VISITS_SQL),
+    "rolling_active_devices": (activity.rolling_active_devices, activity.ROLLING_ACTIVE_DEVICES_SQL),
     "page_jump_rates": (clickstream.page_jump_rates, clickstream.PAGE_JUMP_RATES_SQL),
     "category_funnel_daily": (clickstream.category_funnel_daily, clickstream.CATEGORY_FUNNEL_DAILY_SQL),
     "merge_daily_funnels": (clickstream.merge_daily_funnels, clickstream.MERGE_DAILY_FUNNELS_SQL),
