@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from actionlake.functions.json import with_json_object
 from actionlake.functions.time import FIRST_MS, LAST_MS, event_date, event_hour
 from actionlake.operators.carry import carry_forward
-from actionlake.schemas import STARTUP_ACCOUNT_JSON, STARTUP_JSON, STARTUP_TEXT_FIELDS
+from actionlake.schemas import STARTUP_JSON, STARTUP_TEXT_FIELDS
 
 POSITION = ("kafka_partition", "kafka_offset")
 STARTUP_COLUMNS = (*POSITION, *STARTUP_TEXT_FIELDS, "ts", "log_date", "log_hour")
@@ -81,15 +81,23 @@ def decode_startups(
     )
 
 
+def startup_text(messages: DataFrame, name: str, keep: tuple[str, ...] = (), value_col: str = "value", tz: str = "UTC") -> DataFrame:
+    """``keep``, ``log_date``, ``mid``, ``ts`` and the text field ``name`` of every valid message, batch or streaming.
+
+    The field is null unless the message holds it as a string; a number or an object isn't turned into text.
+    """
+    schema = T.StructType([T.StructField(field, T.VariantType()) for field in ("mid", "ts", name)])
+    d = _decoded(messages, value_col, schema).where(F.col(_VALID))
+    text = F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(F.col(name), "$", "string"))
+    return d.select(*keep, event_date(F.col("ts"), tz).alias("log_date"), "mid", "ts", text.alias(name))
+
+
 def account_uses(messages: DataFrame, value_col: str = "value", tz: str = "UTC") -> DataFrame:
     """``log_date``, ``mid`` and ``uid`` of every valid message, batch or streaming.
 
     ``uid`` is the account; it is null unless the message holds it as a non-empty string.
     """
-    d = _decoded(messages, value_col, STARTUP_ACCOUNT_JSON).where(F.col(_VALID))
-    account = F.col("uid")
-    uid = F.when(F.schema_of_variant(account) == "STRING", F.try_variant_get(account, "$", "string"))
-    return d.select(event_date(F.col("ts"), tz).alias("log_date"), "mid", F.when(uid != "", uid).alias("uid"))
+    return startup_text(messages, "uid", value_col=value_col, tz=tz).select("log_date", "mid", F.when(F.col("uid") != "", F.col("uid")).alias("uid"))
 
 
 def startup_rejects(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] = POSITION) -> DataFrame:
@@ -242,3 +250,23 @@ def app_visits(starts: DataFrame, minutes: int = 30) -> DataFrame:
     begins = F.when(F.col("previous").isNull() | (F.col("ts") - F.col("previous") > minutes * 60_000), F.col("ts"))
     visits = carry_forward(after, ["mid"], "ts", begins, day, "first_ts", own=True)
     return visits.groupBy("mid", "first_ts").agg(F.max("ts").alias("last_ts"), F.sum("n").alias("starts"))
+
+
+def version_history(starts: DataFrame) -> DataFrame:
+    """From when to when each device ran which app version.
+
+    ``starts`` holds ``mid``, ``ts``, the version ``vs`` and the queue position of each start, once per position; a null version
+    is one of its own.  A busy device is cut into days, so many tasks put its starts in order.  Columns: mid,
+    stretch (from 1), vs, valid_from, valid_to (null for the last), starts.
+    """
+    # one sortable value per start, so that starts of the same time are ordered by position
+    placed = starts.select("mid", "vs", F.struct("ts", *POSITION).alias("at"))
+    day = F.floor(F.col("at.ts") / 86_400_000)
+    after = carry_forward(placed, ["mid"], "at", F.struct("vs"), day, "previous")
+    begins = F.when(F.col("previous").isNull() | ~F.col("previous.vs").eqNullSafe(F.col("vs")), F.col("at"))
+    stretches = carry_forward(after, ["mid"], "at", begins, day, "first", own=True)
+    found = stretches.groupBy("mid", "first").agg(F.first("vs").alias("vs"), F.count("*").alias("starts"))
+    in_turn = Window.partitionBy("mid").orderBy("first")
+    return found.select(
+        "mid", F.row_number().over(in_turn).cast("long").alias("stretch"), "vs", F.col("first.ts").alias("valid_from"), F.lead("first.ts").over(in_turn).alias("valid_to"), "starts"
+    )

@@ -9,8 +9,9 @@ wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from actionlake.operators import behaviour
+from actionlake.operators import behaviour, summaries, upkeep
 from actionlake.operators import clickstream as cs
 from actionlake.plans.sql_fragments import (
     VISIT_ACTION_CLASSIFIED,
@@ -249,6 +250,25 @@ SELECT date, city_id, action, count(*) AS actions, count(DISTINCT user_id) AS us
 FROM ({VISIT_ACTION_CLASSIFIED}) WHERE action IS NOT NULL GROUP BY CUBE (date, city_id, action)"""
 
 
+def session_length_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How long sessions last, per day and per month, from stored daily summaries."""
+    path = work_dir(spark, "session_lengths")
+    summaries.session_length_summaries(behaviour.session_summary(_visit_actions(spark, folder))).write.parquet(path)
+    stored = spark.read.parquet(path)
+    return summaries.length_percentiles(stored, 10).unionByName(summaries.length_percentiles(stored, 7))
+
+
+def funnel_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """The category funnel per day of action after one load for each filing day."""
+    root, actions = work_dir(spark, "funnel_upkeep"), _visit_actions(spark, folder)
+    for load in sorted(r.date for r in actions.select("date").distinct().collect()):
+        upkeep.apply_load(spark, actions.where(F.col("date") == load), load, root)
+    return upkeep.read_funnel(spark, root)
+
+
+FUNNEL_UPKEEP_SQL = funnel_sql(f"SELECT *, action_time[:10] AS day FROM ({VISIT_ACTION_CLASSIFIED})", "day")
+
+
 # ---------------------------------------------------------------- raw log lines
 
 

@@ -67,9 +67,6 @@ STARTUP_JSON = T.StructType(
     + [T.StructField(name, T.StringType()) for name in STARTUP_TEXT_FIELDS if name != "mid"]
 )
 
-# The fields of an app-start message that tie a device to an account, all with their JSON types.
-STARTUP_ACCOUNT_JSON = T.StructType([T.StructField(name, T.VariantType()) for name in ("mid", "ts", "uid")])
-
 # One delivered record of the message queue.
 MESSAGE = T.StructType(
     [

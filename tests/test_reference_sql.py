@@ -25,6 +25,8 @@ JOBS = {
     ),
     "top_products_per_city": (clickstream.top_products_per_city, clickstream.TOP_PRODUCTS_PER_CITY_SQL),
     "payment_attribution": (clickstream.payment_attribution, clickstream.PAYMENT_ATTRIBUTION_SQL),
+    "funnel_upkeep": (clickstream.funnel_upkeep, clickstream.FUNNEL_UPKEEP_SQL),
+    "app_version_history": (activity.app_version_history, activity.APP_VERSION_HISTORY_SQL),
     "action_totals": (clickstream.action_totals, clickstream.ACTION_TOTALS_SQL),
     "app_visits": (streams.app_visits, streams.APP_VISITS_SQL),
     "rolling_active_devices": (activity.rolling_active_devices, activity.ROLLING_ACTIVE_DEVICES_SQL),
