@@ -12,9 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from actionlake.llm.words import SPACE, hash_spans, mix, slices, text_bytes, word_spans
 
@@ -59,55 +58,74 @@ def text_units(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in slices(batch["text"], 1 << 20):
             found = text_units(texts)
-            ids = batch["doc_id"].slice(first, len(texts)).take(pa.array(found.pop("text")))
-            yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, pa.int64()) for c in found.values())], names=["doc_id", *found])
+            ids = batch["doc_id"].slice(first, len(texts)).take(pa.array(found["text"]))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(found["unit"].astype(np.int32)), pa.array(found["digest"])], names=["doc_id", "unit", "digest"])
 
 
-def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Passages of ``docs`` (doc_id, text) that an earlier document, or an earlier place of their own, holds already.
+def repeated_units(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the numbers of its ``units`` that an earlier document, or an earlier place of its own, holds already.
 
-    The first occurrence by (doc_id, place) stays.  Later ones are returned if neighbouring
-    repeated units hold ``least_words`` words or more together, so that short common lines
-    between original text are left alone.  Returns ``doc_id``, and ``start`` and ``length`` in
-    characters of the original text, with the white space that follows.  Null texts and rows
-    without an id have no spans.  Copies of a whole row count as one document.
+    The first occurrence by (doc_id, place) isn't listed.  Null texts and rows without an id have no
+    units.  Copies of a whole row count as one document.
     """
     whole = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    units = whole.mapInArrow(_units, "doc_id long, unit long, start long, stop long, words long, digest long")
+    units = whole.mapInArrow(_digests, "doc_id long, unit int, digest long")
     place = F.struct("doc_id", "unit")
-    shared = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    later = units.join(shared.select("digest", "first"), "digest").where(place > F.col("first")).drop("digest", "first").distinct()
-    runs = later.withColumn("run", F.col("unit") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit")))
-    spans = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words"))
-    return spans.where(F.col("words") >= least_words).select("doc_id", "start", (F.col("stop") - F.col("start")).alias("length"))
+    shared = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = units.join(shared, "digest").where(place > F.col("first"))
+    return later.groupBy("doc_id").agg(F.collect_list("unit").alias("units"))
 
 
-@F.pandas_udf(StringType())
-def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """Texts without their spans, which are in order."""
+def repeated_spans(texts: pa.Array, units: list[np.ndarray], least_words: int) -> list[list[tuple[int, int]]]:
+    """First character and end of the passages of each text that its repeated ``units`` form.
 
-    def cut(text: str, removed: list) -> str:
-        at, left = 0, []
-        for span in removed:
-            left.append(text[at : span["start"]])
-            at = span["start"] + span["length"]
-        return "".join([*left, text[at:]])
-
-    return pd.Series([text if removed is None else cut(text, removed) for text, removed in zip(texts, spans)], dtype=object)
+    A passage is a run of neighbouring repeated units with ``least_words`` words or more together, so
+    that short common lines between original text are left alone.  It includes the white space that follows.
+    """
+    found = text_units(texts)
+    sizes = np.bincount(found["text"], minlength=len(texts))
+    begins = np.cumsum(sizes) - sizes
+    repeated = np.zeros(len(found["text"]) + 2, dtype=bool)
+    for begin, numbers in zip(begins, units):
+        repeated[begin + 1 + np.asarray(numbers, dtype=np.int64)] = True
+    inner = np.isin(np.arange(len(repeated)), begins + 1, invert=True)
+    firsts = np.flatnonzero(repeated[1:-1] & ~(repeated[:-2] & inner[1:-1]))
+    lasts = np.flatnonzero(repeated[1:-1] & ~(repeated[2:] & inner[2:]))
+    words = np.append(0, np.cumsum(found["words"]))
+    spans: list[list[tuple[int, int]]] = [[] for _ in range(len(texts))]
+    for a, b in zip(firsts, lasts):
+        if words[b + 1] - words[a] >= least_words:
+            spans[found["text"][a]].append((int(found["start"][a]), int(found["stop"][b])))
+    return spans
 
 
 def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, removed: str | None = None) -> DataFrame:
-    """``docs`` with the passages of :func:`repeated_spans` taken out of ``text``.
+    """``docs`` (doc_id, text) without the passages that an earlier document, or an earlier place of their own, holds already.
 
-    ``removed`` names a column to add, which must be new: it lists ``start`` and ``length`` of what was
-    taken, in the original text, and is null where nothing was.  All rows and other columns
-    stay; a text of which nothing is left is empty.
+    See :func:`repeated_units` and :func:`repeated_spans` for what counts as one.  ``removed`` names a
+    column to add, which must be new: it lists ``start`` and ``length``, in characters of the original
+    text, of what was taken, and is null where nothing was.  All rows and other columns stay; a
+    text of which nothing is left is empty.
     """
-    spans = repeated_spans(docs, least_words).groupBy(F.col("doc_id").alias("__of")).agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("__removed"))
-    joined = docs.join(spans, F.col("doc_id") == F.col("__of"), "left")
-    columns = [_without("text", "__removed").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(*columns, *([F.col("__removed").alias(removed)] if removed else []))
+
+    @F.pandas_udf("text string, removed array<struct<start: long, length: long>>")
+    def cut(texts: pd.Series, units: pd.Series) -> pd.DataFrame:
+        left, taken = texts.to_numpy(dtype=object, copy=True), np.full(len(texts), None, dtype=object)
+        chosen = np.flatnonzero(units.notna())
+        for first, part in slices(pa.array(left[chosen], pa.string()), 1 << 20):
+            rows = chosen[first : first + len(part)]
+            for row, spans in zip(rows, repeated_spans(part, [units.iloc[k] for k in rows], least_words)):
+                if spans:
+                    text = left[row]
+                    left[row] = "".join(text[a:b] for a, b in zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), len(text)]))
+                    taken[row] = [{"start": start, "length": end - start} for start, end in spans]
+        return pd.DataFrame({"text": left, "removed": taken})
+
+    units = repeated_units(docs).select(F.col("doc_id").alias("__of"), F.col("units").alias("__units"))
+    joined = docs.join(units, F.col("doc_id") == F.col("__of"), "left").withColumn("__cut", cut("text", "__units"))
+    columns = [F.col("__cut.text").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    return joined.select(*columns, *([F.col("__cut.removed").alias(removed)] if removed else []))
