@@ -1,7 +1,7 @@
 """Word phrases that occur more often than their parts would by chance.
 
-Two readings of the texts find out, by hashes alone, which words and then which pairs of
-them are frequent.  The third counts the phrases made of those exactly.  Each of its tasks
+Two readings of the texts find out, by hashes alone, which words and then which pairs and
+triples of them are frequent.  The third counts the phrases made of those exactly.  Each of its tasks
 counts in a trie of word ids with hash tables at its leaves.  When the trie is full, its
 largest subtrees leave it as sorted runs; the runs of all tasks meet by prefix and are added up.
 """
@@ -134,6 +134,14 @@ class _Words:
         self.kept = np.concatenate([self.kept, _in(self.frequent, hashes) & np.array([word != b"." for word in new], dtype=bool)])
         return np.where(self.kept[ids], ids, -1) if len(ids) else ids
 
+    def pairs_and_triples(self, ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Hashes of all pairs, and of all triples, by the place of their first word, and which of them are whole."""
+        if len(ids) < 3:
+            ids = np.append(ids, [-1] * 3)
+        hashes, whole = np.append(self.hashes, np.uint64(0))[ids], ids >= 0
+        pairs, whole_pairs = _joined(hashes[:-1], hashes[1:]), whole[:-1] & whole[1:]
+        return [(pairs, whole_pairs), (_joined(pairs[:-1], hashes[2:]), whole_pairs[:-1] & whole[2:])]
+
     @property
     def full(self) -> bool:
         return len(self.names) > KNOWN_WORDS
@@ -163,7 +171,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]
 
 
 def frequent(texts: DataFrame, least: int, words: np.ndarray | None = None) -> np.ndarray:
-    """A filter with every word that occurs ``least`` times in its group of ``texts`` (group, text), or, given the filter ``words``, every such pair of them."""
+    """A filter with every word that occurs ``least`` times in its group of ``texts`` (group, text), or, given the filter ``words``, every such pair and triple of them."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, held, size = _Words(words), [], 0
@@ -181,8 +189,7 @@ def frequent(texts: DataFrame, least: int, words: np.ndarray | None = None) -> n
             if words is None:
                 keys = known.hashes[ids[ids >= 0]]
             else:
-                at = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
-                keys = _joined(known.hashes[ids[at]], known.hashes[ids[at + 1]])
+                keys = np.concatenate([hashes[whole] for hashes, whole in known.pairs_and_triples(ids)])
             held.append(np.unique(keys, return_counts=True))
             size += len(held[-1][0])
             if size > HELD_HASHES:
@@ -205,12 +212,13 @@ def frequent(texts: DataFrame, least: int, words: np.ndarray | None = None) -> n
     return bits.ravel()
 
 
-def _phrases(ids: np.ndarray, linked: np.ndarray, longest: int) -> Iterator[tuple[tuple, int]]:
-    """Every phrase of up to ``longest`` words, with its count, in which each word is linked with the next."""
+def _phrases(ids: np.ndarray, pairs: np.ndarray, triples: np.ndarray, longest: int) -> Iterator[tuple[tuple, int]]:
+    """Every phrase of up to ``longest`` words, with its count, of which all ``pairs`` and ``triples``, marked at their first word, count."""
     whole = ids >= 0
     for size in range(1, longest + 1):
         if size > 1:
-            whole = whole[:-1] & linked[size - 2 :]
+            held = pairs if size == 2 else triples[size - 3 :]
+            whole = whole[: len(held)] & held[: len(whole)]
         starts = np.flatnonzero(whole)
         codes = ids[starts]
         for k in range(1, size):
@@ -219,12 +227,12 @@ def _phrases(ids: np.ndarray, linked: np.ndarray, longest: int) -> Iterator[tupl
         yield from zip(zip(*(ids[starts[first] + k].tolist() for k in range(size))), times.tolist())
 
 
-def count_phrases(texts: DataFrame, longest: int, words: np.ndarray, pairs: np.ndarray) -> DataFrame:
+def count_phrases(texts: DataFrame, longest: int, words: np.ndarray, linked: np.ndarray) -> DataFrame:
     """``group``, ``phrase`` and ``a``, its number of occurrences, in ``texts`` (group, text).
 
     Phrases have up to ``longest`` words and lie between the marks ``.,;:!?`` and line ends.  Only
-    those count whose words are in the filter ``words`` and whose neighbouring words are in
-    ``pairs``.  The empty phrase stands for all words of the group.
+    those count whose words are in the filter ``words``, and whose pairs and triples of words are in
+    ``linked``.  The empty phrase stands for all words of the group.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,10 +249,8 @@ def count_phrases(texts: DataFrame, longest: int, words: np.ndarray, pairs: np.n
         for group, found in _read(batches):
             totals[group] += len(found) - found.count(b".")
             ids = known.of(group, found)
-            linked = (ids[:-1] >= 0) & (ids[1:] >= 0)
-            at = np.flatnonzero(linked)
-            linked[at] = _in(pairs, _joined(known.hashes[ids[at]], known.hashes[ids[at + 1]]))
-            trie.add(_phrases(ids, linked, longest))
+            pairs, triples = (whole & _in(linked, hashes) for hashes, whole in known.pairs_and_triples(ids))
+            trie.add(_phrases(ids, pairs, triples, longest))
             if known.full or len(trie.leaves) > ROOM:
                 yield from leave(0)
                 known, trie = _Words(words), PhraseTrie()

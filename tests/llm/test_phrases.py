@@ -58,7 +58,8 @@ def test_scores_are_exact_beyond_64_bits(spark):
     assert found.score == 1000 * 999_999_999_999_999 // 7
 
 
-def test_an_empty_table_has_no_phrases(spark):
+def test_blank_texts_and_an_empty_table_have_no_phrases(spark):
+    assert phrases.collocations(spark.createDataFrame([(" \t", "en"), ("\n", None)], "text string, lang string")).count() == 0
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
 
