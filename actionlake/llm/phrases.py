@@ -222,7 +222,7 @@ def _phrases(ids: np.ndarray, pairs: np.ndarray, triples: np.ndarray, longest: i
         starts = np.flatnonzero(whole)
         codes = ids[starts]
         for k in range(1, size):
-            codes = np.unique(codes * (int(ids.max()) + 1) + ids[starts + k], return_inverse=True)[1]
+            codes = np.unique(codes * (int(ids.max(initial=0)) + 1) + ids[starts + k], return_inverse=True)[1]
         _, first, times = np.unique(codes, return_index=True, return_counts=True)
         yield from zip(zip(*(ids[starts[first] + k].tolist() for k in range(size))), times.tolist())
 
