@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actionlake.operators import behaviour, summaries, upkeep
+from actionlake.operators import behaviour, keywords, pages, summaries, upkeep
 from actionlake.operators import clickstream as cs
 from actionlake.plans.sql_fragments import (
     VISIT_ACTION_CLASSIFIED,
@@ -250,6 +250,16 @@ SELECT date, city_id, action, count(*) AS actions, count(DISTINCT user_id) AS us
 FROM ({VISIT_ACTION_CLASSIFIED}) WHERE action IS NOT NULL GROUP BY CUBE (date, city_id, action)"""
 
 
+def page_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page with its importance: pages reached from important pages count as important."""
+    return pages.page_importance(_visit_actions(spark, folder))
+
+
+def keyword_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a search keyword with the most used one it belongs to."""
+    return keywords.keyword_spellings(_visit_actions(spark, folder))
+
+
 def session_length_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """How long sessions last, per day and per month, from stored daily summaries."""
     path = work_dir(spark, "session_lengths")
