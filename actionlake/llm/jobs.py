@@ -73,9 +73,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
-    """Licence statements in all documents, with their family."""
+    """Licence statements in all documents, with their family or as unknown."""
     docs = _table(spark, folder, "documents")
-    return licences.find_licences(docs, *licences.train_licences(docs))
+    return licences.find_licences(docs, licences.train_licences(docs))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

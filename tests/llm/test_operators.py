@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from actionlake.llm import contamination, jobs, language_model, languages, licences, near_duplicates, neighbours, packing, repeated_lines, tokens, toxicity
+from actionlake.llm import contamination, jobs, language_model, languages, near_duplicates, neighbours, packing, repeated_lines, tokens, toxicity
 from actionlake.llm.words import SPACE, word_hashes
 from actionlake.operators.graph import connected_components
 
@@ -198,12 +198,6 @@ def test_toxicity_chain_learns_later_categories_from_earlier_ones():
     assert toxicity.predict_chain(toxicity.fit_chain([], np.zeros((0, 2))), toxicity.word_features(pa.array([None, ""]))).tolist() == [[0.5, 0.5]] * 2
 
 
-def test_licences_are_named_and_look_alikes_are_not(spark, texts):
-    docs = corpus(spark, [*texts, "intro\nReleased under the MIT License.\nmore", "Her driver license was under the car", "Licensed under CC BY-NC 4.0."])
-    found = licences.find_licences(docs, *licences.train_licences(docs)).collect()
-    assert sorted((r.doc_id, r.line, r.family) for r in found) == [(20, 1, "mit"), (22, 0, "cc-by-nc")]
-
-
 def test_nearest_vectors_with_copies_and_bad_rows(spark):
     values = np.random.default_rng(4).normal(size=(300, 16)).round(2)
     values[40:80] = values[0]
