@@ -67,8 +67,8 @@ OTHERS = [
     "All rights reserved", "The driver has lost his license", "She works under the bridge", "General public transport was released", "Version 2.0 is this work", "The license plate was under the car",
     "You need a fishing licence here", "Her driving licence was renewed", "He asked for permission to leave", "Copyright is a difficult subject", "The bar lost its license last year", "They were granted permission to build",
 ]
-#: What a paragraph on a licence holds; paragraphs without it are plain.
-SPEAKS = r"(?i)licen[cs]|copyright|permission|permitted|redistribut|warrant|software|\bCC[ -]BY|\b(GNU|L?GPL|MPL|EPL|BSD|MIT|Apache|Mozilla|Creative Commons)\b"
+#: What a paragraph on a licence holds; paragraphs without it are plain.  Names count in their own case only: "mit" is a German word.
+SPEAKS = r"(?i:licen[cs]|copyright|permission|permitted|redistribut|warrant|software)|\bCC[ -]BY|\b(GNU|L?GPL|MPL|EPL|BSD|MIT|Apache|Mozilla|Creative Commons)\b"
 #: Licence texts are often broken into lines of about this many words.
 LINE_WORDS = 12
 
@@ -159,7 +159,7 @@ def find_licences(docs: DataFrame, model: PipelineModel, false_alarms: float = 1
 
     ``shared`` is the largest part of a template that the paragraph holds, by the weight of
     its words, over the templates of its family; of a paragraph that is a line of a longer
-    sentence, the part of its own words that the sentence holds.  Below ``least_shared`` the
+    sentence, the part of its own words that the sentence holds.  One word alone is no match.  Below ``least_shared`` the
     family isn't confirmed and becomes ``unknown``, as are statements of other licences.  A
     clause that several licences share goes to the likeliest.  Null, empty and blank texts
     state nothing.
@@ -173,7 +173,7 @@ def find_licences(docs: DataFrame, model: PipelineModel, false_alarms: float = 1
         held = F.filter(template["words"], lambda w: F.array_contains("_held", w["word"]))
         weight = lambda words: F.aggregate(words, F.lit(0.0), lambda total, w: total + w["weight"])
         own = F.when(template["sentence"] & (F.size("_held") >= LINE_WORDS // 2), F.size(held) / F.size("_held")).otherwise(0.0)
-        return F.greatest(weight(held) / weight(template["words"]), own)
+        return F.when(F.size(held) > 1, F.greatest(weight(held) / weight(template["words"]), own)).otherwise(0.0)
 
     of_family = licence_templates(spark).groupBy("family").agg(F.collect_list(F.struct("words", "sentence")).alias("templates"))
     compared = stated.join(of_family, "family").withColumn("shared", F.array_max(F.transform("templates", shared)))

@@ -22,6 +22,7 @@ STATED = {
     "Licensed under the Sunflower Public License 4.1": [(0, "unknown")],
     "Her driver license was under the car": [],
     "We asked for permission to cross the field.": [],
+    "Wir fahren mit dem Zug nach Hause": [],
     "": [],
     " \n\t": [],
     None: [],
