@@ -176,3 +176,13 @@ def test_each_message_is_parsed_once(spark):
     df = spark.createDataFrame([(0, 0, "{}")], "kafka_partition int, kafka_offset long, value string")
     plan = act.decode_startups(df)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_devices_are_not_broadcast(spark):
+    """Decoded messages look far smaller to Spark than they are, so a join of all devices must not rely on their expected size."""
+    df = messages(spark, [start("a", JAN1), start("a", JAN1 + DAY_MS, vs="1.1"), start("b", JAN1)])
+    history = act.version_history(act.startup_text(df, "vs", keep=act.POSITION))
+    retained = act.retention(act.device_day_pairs(act.decode_startups(df)))
+    for result in (history, retained):
+        result.collect()
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
