@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,15 +121,19 @@ def payment_attribution(df: DataFrame) -> DataFrame:
 def action_totals(df: DataFrame) -> DataFrame:
     """Actions and distinct users per date, city and kind of action, with all subtotals.
 
-    A column that a row sums over is null.  Rows are reduced to one per user and
-    combination before they are multiplied for the subtotals.  Columns: date, city_id, action, actions, users.
+    A column that a row sums over is null.  Users are listed once per date and city, per date, per
+    city and overall, each list made from a finer one and by itself, so that no task holds rows of
+    several lists.  Columns: date, city_id, action, actions, users.
     """
+    kinds = (CLICK, ORDER, PAY)
     action, _ = visit_action_columns(df)
-    rows = df.select("date", "city_id", action.alias("action"), "user_id").where(F.col("action").isNotNull())
-    of_user = rows.groupBy("date", "city_id", "action", "user_id").agg(F.count("*").alias("n"))
-    every = F.explode(F.expr("sequence(0, 7)"))
-    kept = [F.when(F.col("_sum").bitwiseAND(F.lit(1 << k)) == 0, F.col(c)).alias(c) for k, c in enumerate(("date", "city_id", "action"))]
-    spread = of_user.withColumn("_sum", every).select("_sum", *kept, "user_id", "n")
-    # users once per combination first, so that the grand total is a sum too
-    users = spread.groupBy("_sum", "date", "city_id", "action", "user_id").agg(F.sum("n").alias("n"))
-    return users.groupBy("_sum", "date", "city_id", "action").agg(F.sum("n").alias("actions"), F.count("*").alias("users")).drop("_sum")
+    rows = df.select("date", "city_id", "user_id", action.alias("action")).where(F.col("action").isNotNull())
+    sums = [F.sum(kind).alias(kind) for kind in kinds]
+    by_both = rows.groupBy("date", "city_id", "user_id").agg(*(F.count_if(F.col("action") == kind).alias(kind) for kind in kinds))
+    by_date, by_city = (by_both.groupBy(place, "user_id").agg(*sums) for place in ("date", "city_id"))
+    users = {("date", "city_id"): by_both, ("date",): by_date, ("city_id",): by_city, (): by_city.groupBy("user_id").agg(*sums)}
+    counted = {kind: F.col(kind) for kind in kinds} | {None: F.expr(" + ".join(kinds))}
+    totals = F.array(*(F.struct(F.lit(kind).cast("string").alias("action"), F.sum(n).alias("actions"), F.count_if(n > 0).alias("users")) for kind, n in counted.items()))
+    levels = [listed.groupBy(*places).agg(totals.alias("totals")) for places, listed in users.items()]
+    report = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
+    return report.select("date", "city_id", F.inline("totals")).where("actions > 0")

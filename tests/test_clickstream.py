@@ -2,6 +2,7 @@ import collections
 
 from pyspark.sql import functions as F
 
+from actionlake.operators import behaviour
 from actionlake.operators import clickstream as cs
 from actionlake.schemas import ACTION_FIELDS, VISIT_ACTION
 from actionlake.sources.action_log import (
@@ -186,3 +187,16 @@ def test_strict_mode_fails_on_a_bad_line(spark):
     assert parse_action_lines(lines_df(spark, [good]), on_bad="raise").count() == 1
     with pytest.raises(Exception, match="bad action line"):
         parse_action_lines(lines_df(spark, [good, "short\tline"]), on_bad="raise").collect()
+
+def test_totals_list_users_without_multiplying_them(spark):
+    rows = [("d1", 1, 7, 5, None), ("d1", 1, 7, 5, None), ("d1", 2, 7, -1, "3"), ("d2", 1, 7, 5, None), ("d2", 1, 8, 5, None), ("d2", 1, 8, -1, None)]
+    df = spark.createDataFrame(rows, "date string, city_id long, user_id long, click_category_id long, order_category_ids string").withColumn("pay_category_ids", F.lit(None).cast("string"))
+    report = behaviour.action_totals(df)
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in report.collect()}
+    assert got == {
+        ("d1", 1, "click"): (2, 1), ("d1", 1, None): (2, 1), ("d1", 2, "order"): (1, 1), ("d1", 2, None): (1, 1), ("d2", 1, "click"): (2, 2), ("d2", 1, None): (2, 2),
+        ("d1", None, "click"): (2, 1), ("d1", None, "order"): (1, 1), ("d1", None, None): (3, 1), ("d2", None, "click"): (2, 2), ("d2", None, None): (2, 2),
+        (None, 1, "click"): (4, 2), (None, 1, None): (4, 2), (None, 2, "order"): (1, 1), (None, 2, None): (1, 1),
+        (None, None, "click"): (4, 2), (None, None, "order"): (1, 1), (None, None, None): (5, 2),
+    }
+    assert "explode" not in report._jdf.queryExecution().executedPlan().toString()
