@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from actionlake.functions.text import line_tokens, text_lines
 
+#: Text whose words one task counts at a time; the counts take about 25 times as much memory.
+COUNTED_BYTES = 16 << 20
+
 
 def tokenize(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per token with its 1-based position in the line: ``(*keep, pos, token)``."""
@@ -51,11 +54,14 @@ def search_index(docs: DataFrame) -> DataFrame:
 
     Words are runs of characters other than space and newline.  The weight is the
     number of occurrences times ln(documents with a text / documents with the word).
+    Texts are brought together by doc_id before they are cut into words, since a text is
+    smaller than the rows of its words, in parts small enough to count in memory.
     Columns: word, doc_id, count, weight.
     """
-    texts = docs.where("text is not null")
-    words = texts.select("doc_id", F.explode(F.split("text", "[ \n]+")).alias("word")).where("word <> ''")
+    texts = docs.where("text is not null").select("doc_id", "text")
+    total, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    words = texts.repartition(size // COUNTED_BYTES + 1, "doc_id").select("doc_id", F.explode(F.split("text", "[ \n]+")).alias("word")).where("word <> ''")
     counts = words.groupBy("word", "doc_id").agg(F.count("*").alias("count"))
     holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
-    weight = F.col("count") * F.ln(F.lit(texts.count()) / F.col("holders"))
+    weight = F.col("count") * F.ln(F.lit(total) / F.col("holders"))
     return counts.join(holders, "word").select("word", "doc_id", "count", weight.alias("weight"))

@@ -1,4 +1,6 @@
 import collections
+import math
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -70,3 +72,15 @@ def test_word_count_file_format_round_trip(spark, scratch):
     assert lines == ["((x),1)", "(,5)", "(a,b,2)"]
     back = {(r.word, r["count"]) for r in tx.parse_word_count(spark.read.text(out)).collect()}
     assert back == {("a,b", 2), ("", 5), ("(x)", 1)}
+
+
+def test_search_index_moves_texts_and_not_their_words(spark, monkeypatch):
+    monkeypatch.setattr(tx, "COUNTED_BYTES", 4)  # several parts for a few letters
+    docs = spark.createDataFrame([(1, "a b a"), (1, "a"), (2, "b\nc"), (3, None)], "doc_id long, text string")
+    index = tx.search_index(docs)
+    got = {(r.word, r.doc_id): (r["count"], round(r.weight, 9)) for r in index.collect()}
+    one, two = (round(math.log(3 / n), 9) for n in (1, 2))
+    assert got == {("a", 1): (3, round(3 * math.log(3), 9)), ("b", 1): (1, two), ("b", 2): (1, two), ("c", 2): (1, one)}
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(doc_id" in plan and "hashpartitioning(word#" in plan
+    assert not re.search(r"hashpartitioning\(word#\d+, doc_id", plan)
