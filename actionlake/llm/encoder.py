@@ -9,11 +9,13 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 
@@ -22,7 +24,9 @@ from actionlake.llm.words import slices
 #: How vocabularies split text: words with the space before them, or words alone, in lower case.
 SPACED = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ALONE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-#: Characters that are encoded at once at most; longer texts are cut where white space begins.
+#: Bytes of text that are encoded together, so that what recurs in them is encoded once.
+RUN = 8 << 20
+#: Characters of one text that are encoded at once at most; longer ones are cut where white space begins.
 _STRETCH = 1 << 20
 #: Runs of white space that are too long for the other implementation.
 _BLANK = regex.compile(r"\s{1000}")
@@ -54,6 +58,12 @@ def _stretches(text: str) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+def _joined(parts: Iterable[list[int] | np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of several texts in one array, and how many each has."""
+    held = [np.asarray(part, dtype=np.uint32) for part in parts]
+    return np.concatenate([np.zeros(0, dtype=np.uint32), *held]), np.array([len(part) for part in held], dtype=np.int64)
+
+
 class Encoder:
     """Encodes texts like the tokenizer that ``definition``, its JSON text, describes."""
 
@@ -69,41 +79,58 @@ class Encoder:
         patterns = [s["pattern"]["Regex"] for s in splits.get("pretokenizers", []) if s["type"] == "Split"]
         suffix = model.get("end_of_word_suffix") or ""
         merger = partial(_merger, model["vocab"], set(self.special), suffix)
-        self.fast: Callable[[str], list[int]] | None = None
+        self.fast: Callable[[list[str]], tuple[np.ndarray, np.ndarray]] | None = None
         if splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"] and not changes and not suffix:
             self.merge = merger(SPACED)
             self.fast = self._spaced
-        elif patterns == [ALONE] and steps == ["NFC", "Replace", "Lowercase"] and suffix:
-            self.words, self.merge = regex.compile(ALONE), merger("[^ ]+ ")
+        elif patterns == [ALONE] and steps == ["NFC", "Replace", "Lowercase"] and "Ċ" + suffix in model["vocab"]:
+            # no word holds a line end, so its id can mark where a piece of text ends
+            self.words, self.merge, self.mark = regex.compile(ALONE + r"|\n"), merger("[^ ]+ "), model["vocab"]["Ċ" + suffix]
             self.fast = self._alone
 
     def _plain(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _spaced(self, text: str) -> list[int]:
-        return self._plain(text) if _BLANK.search(text) else self.merge.encode_ordinary(text)
+    def _spaced(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return _joined(self._plain(text) if _BLANK.search(text) else self.merge.encode_ordinary(text) for text in texts)
 
-    def _alone(self, text: str) -> list[int]:
+    def _alone(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """No token reaches across a space, so each distinct piece between spaces is encoded once."""
         # the tokenizer lowers letter by letter, so a final sigma has no form of its own
-        lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return self.merge.encode_ordinary(" ".join([*self.words.findall(lowered), ""]))
-
-    def ids(self, text: str) -> Iterator[list[int]]:
-        """The ids of one text, in parts."""
-        if self.fast is None or any(s in text for s in self.special):
-            yield self._plain(text)
-            return
-        for part in _stretches(text):
-            yield self.fast(part)
+        lowered = [unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().replace("\n", " ") for text in texts]
+        pieces = pc.split_pattern(pa.array(lowered, pa.string()), " ")
+        found = pieces.values.dictionary_encode()
+        distinct = pa.ListArray.from_arrays([0, len(found.dictionary)], found.dictionary)
+        words = self.words.findall(pc.binary_join(distinct, "\n")[0].as_py() + "\n" * (len(found.dictionary) > 0))
+        ids = np.array(self.merge.encode_ordinary(" ".join([*words, ""])), dtype=np.uint32)
+        ends = np.flatnonzero(ids == self.mark)
+        starts = np.append(0, ends + 1)[: len(ends)]
+
+        places = found.indices.to_numpy()
+        sizes = (ends - starts)[places]
+        stops = np.append(0, np.cumsum(sizes))
+        shifts = np.repeat(starts[places] - stops[:-1], sizes)
+        return ids[shifts + np.arange(len(shifts))], np.diff(stops[pieces.offsets.to_numpy()])
+
+    def _in_parts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        return _joined([np.concatenate([self.fast([part])[0] for part in _stretches(text)])])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and how many each text has; a null has none."""
-        held, counts = [np.zeros(0, dtype=np.uint32)], []
-        for text in texts.to_pylist():
-            parts = [np.array(p, dtype=np.uint32) for p in self.ids(text)] if text else []
-            counts.append(sum(map(len, parts)))
-            held += parts
-        return np.concatenate(held), np.array(counts, dtype=np.int64)
+
+        def plain(text: str) -> bool:
+            return self.fast is None or any(s in text for s in self.special)
+
+        held = [_joined([])]
+        for (by_tokenizer, long), run in groupby(texts.fill_null("").to_pylist(), lambda text: (plain(text), len(text) > _STRETCH)):
+            if by_tokenizer:
+                held.append(_joined(map(self._plain, run)))
+            elif long:
+                held += map(self._in_parts, run)
+            else:
+                held.append(self.fast(list(run)))
+        ids, counts = zip(*held)
+        return np.concatenate(ids), np.concatenate(counts)
 
 
 @lru_cache(maxsize=1)
@@ -113,5 +140,5 @@ def _encoder(definition: str) -> Encoder:
 
 def encode_texts(texts: pa.Array, definition: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Encode a column in runs of rows: (first row, ids of the run, ids in each row)."""
-    for first, part in slices(texts, 1 << 20):
+    for first, part in slices(texts, RUN):
         yield first, *_encoder(definition).encode(part)

@@ -27,3 +27,19 @@ def test_ids_are_those_of_the_tokenizer(vocabulary, monkeypatch):
         for text, part in zip(texts, np.split(ids, np.cumsum(counts)[:-1])):
             assert part.tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
     assert encoder.Encoder(definition).fast is not None
+
+
+def test_words_that_recur_are_encoded_once():
+    quick, seen = encoder.Encoder(jobs.vocabulary()), []
+
+    class Counted:
+        def encode_ordinary(self, text):
+            seen.append(len(text))
+            return merge.encode_ordinary(text)
+
+    merge, quick.merge = quick.merge, Counted()
+    texts = ["the same unusualish words, over and over\n" * 50] * 20
+    ids, counts = quick.encode(pa.array(texts))
+    assert ids.tolist() == quick.tokenizer.encode(texts[0], add_special_tokens=False).ids * 20
+    assert counts.tolist() == [len(ids) // 20] * 20
+    assert sum(seen) < 100
