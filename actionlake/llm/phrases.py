@@ -1,7 +1,7 @@
 """Word phrases that occur more often than their parts would by chance.
 
-Two readings of the texts find out, by hashes alone, which words and then which pairs and
-triples of them are frequent.  The third counts the phrases made of those exactly.  Each of its tasks
+Three readings of the texts find out, by hashes alone, which words are frequent, then which pairs
+of those, then which triples of such pairs.  The fourth counts the phrases made of those exactly.  Each of its tasks
 counts in a trie of word ids with hash tables at its leaves.  When the trie is full, its
 largest subtrees leave it as sorted runs; the runs of all tasks meet by prefix and are added up.
 """
@@ -142,6 +142,16 @@ class _Words:
         pairs, whole_pairs = _joined(hashes[:-1], hashes[1:]), whole[:-1] & whole[1:]
         return [(pairs, whole_pairs), (_joined(pairs[:-1], hashes[2:]), whole_pairs[:-1] & whole[2:])]
 
+    def candidates(self, ids: np.ndarray, pairs: np.ndarray | None) -> np.ndarray:
+        """Hashes of all words, or given their filter of all pairs of frequent words, or given ``pairs`` too of all triples made of frequent pairs."""
+        if self.frequent is None:
+            return self.hashes[ids[ids >= 0]]
+        (two, whole), (three, whole_three) = self.pairs_and_triples(ids)
+        if pairs is None:
+            return two[whole]
+        linked = whole & _in(pairs, two)
+        return three[whole_three & linked[:-1] & linked[1:]]
+
     @property
     def full(self) -> bool:
         return len(self.names) > KNOWN_WORDS
@@ -170,8 +180,11 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]
                     yield group, words
 
 
-def frequent(texts: DataFrame, least: int, words: np.ndarray | None = None) -> np.ndarray:
-    """A filter with every word that occurs ``least`` times in its group of ``texts`` (group, text), or, given the filter ``words``, every such pair and triple of them."""
+def frequent(texts: DataFrame, least: int, words: np.ndarray | None = None, pairs: np.ndarray | None = None) -> np.ndarray:
+    """A filter with every word that occurs ``least`` times in its group of ``texts`` (group, text).
+
+    Given the filter ``words``, it holds every such pair of them; given ``pairs`` too, every such triple.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, held, size = _Words(words), [], 0
@@ -186,11 +199,7 @@ def frequent(texts: DataFrame, least: int, words: np.ndarray | None = None) -> n
 
         for group, found in _read(batches):
             ids = known.of(group, found)
-            if words is None:
-                keys = known.hashes[ids[ids >= 0]]
-            else:
-                keys = np.concatenate([hashes[whole] for hashes, whole in known.pairs_and_triples(ids)])
-            held.append(np.unique(keys, return_counts=True))
+            held.append(np.unique(known.candidates(ids, pairs), return_counts=True))
             size += len(held[-1][0])
             if size > HELD_HASHES:
                 held = [added()]
@@ -283,8 +292,11 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, absorbed:
     folder = work_dir(spark, "phrases")
     texts = docs.where("text is not null").select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("group"), "text")
 
+    # No triple is more frequent than its pairs, so only those of frequent pairs are shuffled.
     words = frequent(texts, least)
-    count_phrases(texts, longest, words, frequent(texts, least, words)).where((F.col("a") >= least) | (F.col("phrase") == "")).write.parquet(f"{folder}/counts")
+    pairs = frequent(texts, least, words)
+    linked = pairs | frequent(texts, least, words, pairs)
+    count_phrases(texts, longest, words, linked).where((F.col("a") >= least) | (F.col("phrase") == "")).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     total = counts.where("phrase = ''").select("group", F.col("a").alias("n"))
     candidates = counts.where("phrase like '% %'")

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,19 @@ def test_phrases_equal_plain_counting(spark, rows, monkeypatch, burst, room, kno
     assert sorted(tuple(r) for r in found) == expected(rows, 20, 5, 30)
 
 
+def test_only_triples_of_frequent_pairs_are_counted():
+    every, pairs = np.full(phrases.FILTER_BITS // 8, 255, dtype=np.uint8), np.zeros(phrases.FILTER_BITS // 8, dtype=np.uint8)
+    known = phrases._Words(every)
+    ids = known.of("en", b"a b c d . a b".split())
+    two = known.candidates(ids, None)
+    assert len(two) == 4 and two[0] == two[3]
+    for key in two[:2].tolist():
+        place = key % phrases.FILTER_BITS
+        pairs[place >> 3] |= 1 << (place & 7)
+    assert len(known.candidates(ids, every)) == 2
+    assert known.candidates(ids, pairs).tolist() == known.candidates(ids, every)[:1].tolist()
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     huge = spark.createDataFrame([(999_999_999_999_999,)], "a long").selectExpr("a", "a as n", "a as l", "cast(7 as long) as r")
     found = huge.select(F.expr(phrases.SCORE).alias("score")).first()
