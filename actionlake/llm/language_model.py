@@ -12,11 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from actionlake.llm.planes import pack, pack_sorted, unpack, unpack_sorted
 from actionlake.llm.words import PUNCTUATION, mix, slices, word_hashes
 from actionlake.session import work_dir
 
@@ -25,24 +25,6 @@ BACKOFF = 0.4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Integers by byte planes, compressed."""
-    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes(), 1)
-
-
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
-def _pack_sorted(values: np.ndarray) -> bytes:
-    return _pack(np.diff(values, prepend=np.uint64(0)))
-
-
-def _unpack_sorted(data: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
-
-
 def n_grams(words: np.ndarray, places: np.ndarray, order: int) -> list[np.ndarray]:
     """For each length up to ``order``, the hash of the n-gram that ends at each word; 0 where the document has too few before."""
     found = [words]
@@ -86,7 +68,7 @@ def score_documents(docs: DataFrame, order: int = 2, parts: int | None = None) -
 
         def close() -> pa.RecordBatch:
             vocabulary, places = np.unique(np.concatenate(held), return_inverse=True)
-            row = [task + turn, ids, lengths, _pack_sorted(vocabulary), _pack(places.astype(np.uint32))]
+            row = [task + turn, ids, lengths, pack_sorted(vocabulary), pack(places.astype(np.uint32))]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, kinds)], names=names)
 
         for batch in batches:
@@ -109,7 +91,7 @@ def score_documents(docs: DataFrame, order: int = 2, parts: int | None = None) -
 
     def restore(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
         lengths = np.array(row["lengths"], dtype=np.int64)
-        return lengths, n_grams(_unpack_sorted(row["vocabulary"])[_unpack(row["places"], np.uint32)], _places(lengths), order)
+        return lengths, n_grams(unpack_sorted(row["vocabulary"])[unpack(row["places"], np.uint32)], _places(lengths), order)
 
     def distinct(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(np.concatenate([g[g != 0] for g in grams]), return_counts=True)
@@ -124,16 +106,16 @@ def score_documents(docs: DataFrame, order: int = 2, parts: int | None = None) -
                 held = [(part, a, b) for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([p for p, _, _ in held], pa.int32()), pa.array([row["chunk"]] * len(held), pa.int64()),
-                     pa.array([_pack_sorted(found[a:b]) for _, a, b in held], pa.binary()), pa.array([_pack(times[a:b]) for _, a, b in held], pa.binary())],
+                     pa.array([pack_sorted(found[a:b]) for _, a, b in held], pa.binary()), pa.array([pack(times[a:b]) for _, a, b in held], pa.binary())],
                     names=["part", "chunk", "grams", "times"],
                 )
 
     def count(group: pa.Table) -> pa.Table:
-        sent = [_unpack_sorted(g) for g in group["grams"].to_pylist()]
+        sent = [unpack_sorted(g) for g in group["grams"].to_pylist()]
         table, places = np.unique(np.concatenate(sent), return_inverse=True)
-        times = np.concatenate([_unpack(t, np.int64) for t in group["times"].to_pylist()])
+        times = np.concatenate([unpack(t, np.int64) for t in group["times"].to_pylist()])
         totals = np.bincount(places, times).astype(np.int64)[places]
-        answers = [_pack(t) for t in np.split(totals, np.cumsum([len(s) for s in sent])[:-1])]
+        answers = [pack(t) for t in np.split(totals, np.cumsum([len(s) for s in sent])[:-1])]
         return pa.table({"chunk": group["chunk"], "part": group["part"], "totals": pa.array(answers, pa.binary())})
 
     n_words = chunks.select(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
@@ -148,7 +130,7 @@ def score_documents(docs: DataFrame, order: int = 2, parts: int | None = None) -
                 means: list = [None] * len(lengths)
                 if lengths.sum():
                     found, _ = distinct(grams)
-                    totals = np.concatenate([_unpack(a["totals"], np.int64) for a in row["answers"]])
+                    totals = np.concatenate([unpack(a["totals"], np.int64) for a in row["answers"]])
                     owner = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
                     counts = []
                     for g in grams:

@@ -3,26 +3,33 @@
 Three readings of the texts find out, by hashes alone, which words are frequent, then which pairs
 of those, then which triples of such pairs.  The fourth counts the phrases made of those exactly.  Each of its tasks
 counts in a trie of word ids with hash tables at its leaves.  When the trie is full, its
-largest subtrees leave it as sorted runs; the runs of all tasks meet by prefix and are added up.
+largest subtrees leave it as sorted and compressed runs; the runs of all tasks meet by prefix and are added up.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, count, islice
+from itertools import chain, count, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from actionlake.llm.planes import pack, pack_sorted, unpack, unpack_sorted
 from actionlake.llm.words import mix, slices
 from actionlake.session import work_dir
 
 #: Bits of the filter that tells the next reading what is frequent: 8 MB, whatever the corpus.
 FILTER_BITS = 1 << 26
+#: Parts of the filter that are made apart, and bits that tell hashes of the same place in it apart while they are counted.
+PARTS, LAYER_BITS = 2048, 10
+#: Parts, by their first two words, in which the phrases of a group are added up.
+RUN_PARTS = 256
 #: Phrases in a leaf before it bursts, and in a whole trie before subtrees leave it.
 BURST, ROOM = 2_000, 300_000
 #: Words whose ids a task remembers.
@@ -152,6 +159,12 @@ class _Words:
         linked = whole & _in(pairs, two)
         return three[whole_three & linked[:-1] & linked[1:]]
 
+    def paired(self, ids: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Hashes of all words that stand in a frequent pair, given the filter ``pairs``."""
+        two, whole = self.pairs_and_triples(ids)[0]
+        first = np.flatnonzero(whole & _in(pairs, two))
+        return self.hashes[ids[np.union1d(first, first + 1)]]
+
     @property
     def full(self) -> bool:
         return len(self.names) > KNOWN_WORDS
@@ -180,43 +193,71 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]
                     yield group, words
 
 
+def _places(hashes: np.ndarray) -> np.ndarray:
+    """The places of hashes in the filter, each followed by ``LAYER_BITS`` more bits that keep hashes of one place apart."""
+    bits = np.uint64(LAYER_BITS)
+    return (hashes % np.uint64(FILTER_BITS)) << bits | (hashes // np.uint64(FILTER_BITS)) % np.uint64(1 << LAYER_BITS)
+
+
+def _added(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their counts."""
+    keys, places = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+    return keys, np.bincount(places, np.concatenate([n for _, n in held]), len(keys)).astype(np.int64)
+
+
 def frequent(texts: DataFrame, least: int, words: np.ndarray | None = None, pairs: np.ndarray | None = None) -> np.ndarray:
     """A filter with every word that occurs ``least`` times in its group of ``texts`` (group, text).
 
-    Given the filter ``words``, it holds every such pair of them; given ``pairs`` too, every such triple.
+    Given the filter ``words``, it holds every such pair of them; given ``pairs`` too, every such triple and the words of the pairs.
+    Counts travel sorted, as compressed differences, to the task that makes their part of the filter.
     """
+    width = FILTER_BITS // PARTS
+    edges = np.arange(1, PARTS, dtype=np.uint64) * np.uint64(width << LAYER_BITS)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, held, size = _Words(words), [], 0
 
-        def added() -> tuple[np.ndarray, np.ndarray]:
-            keys, places = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-            return keys, np.bincount(places, np.concatenate([n for _, n in held])).astype(np.int64)
-
-        def rows(keys: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for k in range(0, len(keys), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(keys[k : k + 100_000].view(np.int64)), pa.array(times[k : k + 100_000])], names=["key", "times"])
+        def rows(keys: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+            cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+            sent = [(part, pack_sorted(keys[a:b]), pack(times[a:b])) for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            return pa.RecordBatch.from_arrays([pa.array([row[k] for row in sent], t) for k, t in enumerate([pa.int32(), pa.binary(), pa.binary()])], names=["part", "keys", "times"])
 
         for group, found in _read(batches):
             ids = known.of(group, found)
-            held.append(np.unique(known.candidates(ids, pairs), return_counts=True))
+            hashes = known.candidates(ids, pairs)
+            if pairs is not None:
+                hashes = np.concatenate([hashes, known.paired(ids, pairs)])
+            held.append(np.unique(_places(hashes), return_counts=True))
             size += len(held[-1][0])
             if size > HELD_HASHES:
-                held = [added()]
+                held = [_added(held)]
                 size = len(held[0][0])
                 if size > HELD_HASHES // 2:
-                    yield from rows(*held[0])
+                    yield rows(*held[0])
                     held, size = [], 0
             if known.full:
                 known = _Words(words)
         if held:
-            yield from rows(*added())
-
-    found = texts.mapInArrow(gather, "key long, times long").repartition("key").groupBy("key").agg(F.sum("times").alias("a")).where(F.col("a") >= least)
-    place = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
-    parts = found.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(0x7FFF))).alias("bits"))
-    bits = np.zeros((FILTER_BITS >> 15, 4096), dtype=np.uint8)
-    for row in parts.collect():  # at most FILTER_BITS bits in all
+            yield rows(*_added(held))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for part, sent in groupby(rows, key=itemgetter("part")):
+            held, size = [], 0
+            for row in sent:
+                held.append((unpack_sorted(row["keys"]), unpack(row["times"], np.int64)))
+                size += len(held[-1][0])
+                if size > HELD_HASHES and size > 2 * len(held[0][0]):
+                    held = [_added(held)]
+                    size = len(held[0][0])
+            keys, times = _added(held)
+            bits = np.zeros(width, dtype=np.uint8)
+            bits[(keys[times >= least] >> np.uint64(LAYER_BITS)) % np.uint64(width)] = 1
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()])], names=["part", "bits"])
+
+    sent = texts.mapInArrow(gather, "part int, keys binary, times binary").repartition("part").sortWithinPartitions("part")
+    bits = np.zeros((PARTS, width // 8), dtype=np.uint8)
+    for row in sent.mapInArrow(add_up, "part int, bits binary").collect():  # FILTER_BITS bits in all
         bits[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
     return bits.ravel()
 
@@ -236,24 +277,32 @@ def _phrases(ids: np.ndarray, pairs: np.ndarray, triples: np.ndarray, longest: i
         yield from zip(zip(*(ids[starts[first] + k].tolist() for k in range(size))), times.tolist())
 
 
-def count_phrases(texts: DataFrame, longest: int, words: np.ndarray, linked: np.ndarray) -> DataFrame:
-    """``group``, ``phrase`` and ``a``, its number of occurrences, in ``texts`` (group, text).
+def count_phrases(texts: DataFrame, least: int, longest: int, words: np.ndarray, linked: np.ndarray) -> DataFrame:
+    """``group``, ``phrase`` and ``a``, its number of occurrences if ``least`` or more, in ``texts`` (group, text).
 
     Phrases have up to ``longest`` words and lie between the marks ``.,;:!?`` and line ends.  Only
     those count whose words are in the filter ``words``, and whose pairs and triples of words are in
-    ``linked``.  The empty phrase stands for all words of the group.
+    ``linked``.  The empty phrase stands for all words of the group, however few.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, trie, totals = _Words(words), PhraseTrie(), defaultdict(int)
 
+        def packed(runs: dict[tuple[str, int], list[tuple[bytes, int]]]) -> pa.RecordBatch:
+            rows = []
+            for (group, part), run in runs.items():
+                phrases, times = zip(*sorted(run))
+                rows.append((group, part, zstandard.compress(b"\n".join(phrases)), pack(np.array(times, dtype=np.int64))))
+            return pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], t) for k, t in enumerate([pa.string(), pa.int32(), pa.binary(), pa.binary()])], names=["group", "part", "phrases", "times"])
+
         def leave(keep: int) -> Iterator[pa.RecordBatch]:
-            rows: list[tuple] = []
-            for run in chain(trie.spill(keep), [None]):
-                if rows and (run is None or len(rows) > 10_000):
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["group", "phrase", "times"])
-                    rows = []
-                rows += [(known.names[phrase[0]][0], b" ".join([known.names[k][1] for k in phrase]).decode(), times) for phrase, times in run or []]
+            runs = defaultdict(list)
+            for run in trie.spill(keep):
+                starts = np.array([(phrase[0], phrase[:2][-1]) for phrase, _ in run])
+                parts = _joined(known.hashes[starts[:, 0]], known.hashes[starts[:, 1]]) % np.uint64(RUN_PARTS)
+                for part, (phrase, times) in zip(parts.tolist(), run):
+                    runs[known.names[phrase[0]][0], part].append((b" ".join([known.names[k][1] for k in phrase]), times))
+            yield packed(runs)
 
         for group, found in _read(batches):
             totals[group] += len(found) - found.count(b".")
@@ -266,10 +315,22 @@ def count_phrases(texts: DataFrame, longest: int, words: np.ndarray, linked: np.
             elif trie.size > ROOM:
                 yield from leave(ROOM // 2)
         yield from leave(0)
-        yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.string()), pa.array([""] * len(totals), pa.string()), pa.array(totals.values(), pa.int64())], names=["group", "phrase", "times"])
+        yield packed({(group, 0): [(b"", total)] for group, total in totals.items()})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for (group, _), runs in groupby(rows, key=itemgetter("group", "part")):
+            totals = defaultdict(int)
+            for run in runs:
+                for phrase, times in zip(zstandard.decompress(run["phrases"]).split(b"\n"), unpack(run["times"], np.int64).tolist()):
+                    totals[phrase] += times
+            often = [(phrase.decode(), times) for phrase, times in totals.items() if times >= least or not phrase]
+            for k in range(0, len(often), 10_000):
+                phrases, times = zip(*often[k : k + 10_000])
+                yield pa.RecordBatch.from_arrays([pa.array([group] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array(times, pa.int64())], names=["group", "phrase", "a"])
 
-    runs = texts.mapInArrow(gather, "group string, phrase string, times long").withColumn("prefix", F.substring_index("phrase", " ", 3))
-    return runs.repartition("group", "prefix").groupBy("group", "prefix", "phrase").agg(F.sum("times").alias("a")).drop("prefix")
+    runs = texts.mapInArrow(gather, "group string, part int, phrases binary, times binary")
+    return runs.repartition("group", "part").sortWithinPartitions("group", "part").mapInArrow(add_up, "group string, phrase string, a long")
 
 
 def _first(frame: DataFrame, most: int, group: list[str | Column]) -> DataFrame:
@@ -296,7 +357,8 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, absorbed:
     words = frequent(texts, least)
     pairs = frequent(texts, least, words)
     linked = pairs | frequent(texts, least, words, pairs)
-    count_phrases(texts, longest, words, linked).where((F.col("a") >= least) | (F.col("phrase") == "")).write.parquet(f"{folder}/counts")
+    # A word outside all frequent pairs is no part of a candidate, so it isn't counted on its own either.
+    count_phrases(texts, least, longest, words & linked, linked).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     total = counts.where("phrase = ''").select("group", F.col("a").alias("n"))
     candidates = counts.where("phrase like '% %'")

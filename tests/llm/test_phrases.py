@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from actionlake.llm import phrases
+from actionlake.llm.planes import pack_sorted, unpack_sorted
 
 
 def expected(rows, least, longest, most):
@@ -66,6 +67,34 @@ def test_only_triples_of_frequent_pairs_are_counted():
     assert known.candidates(ids, pairs).tolist() == known.candidates(ids, every)[:1].tolist()
 
 
+def test_counts_of_hashes_travel_in_few_bytes():
+    hashes = np.random.default_rng(3).integers(0, 1 << 63, 1_000_000).astype(np.uint64)
+    keys = np.unique(phrases._places(hashes))
+    assert len(keys) > 999_000
+    sent = pack_sorted(keys)
+    assert len(sent) < 3 * len(keys) and (unpack_sorted(sent) == keys).all()
+
+
+def test_words_outside_frequent_pairs_are_not_counted(spark):
+    texts = spark.createDataFrame([("a b. c. d a", "en")] * 30 + [("c. d b", "en")], "text string, group string")
+    words = phrases.frequent(texts, 31)
+    assert phrases._in(words, phrases.phrase_hashes("en", [b"a", b"b", b"c", b"d", b"e"])).tolist() == [True, True, True, True, False]
+    words = phrases.frequent(texts, 30)
+    pairs = phrases.frequent(texts, 30, words)
+    linked = pairs | phrases.frequent(texts, 30, words, pairs)
+    found = phrases.count_phrases(texts, 30, 5, words & linked, linked).collect()
+    assert sorted((r.phrase, r.a) for r in found) == [("", 153), ("a", 60), ("a b", 30), ("b", 31), ("d", 31), ("d a", 30)]
+
+
+def test_a_filter_does_not_depend_on_the_hashes_held_at_once(spark, rows, monkeypatch):
+    texts = spark.createDataFrame([(t, g or "und") for t, g in rows if t], "text string, group string").repartition(3)
+    words = phrases.frequent(texts, 20)
+    pairs = phrases.frequent(texts, 20, words)
+    monkeypatch.setattr(phrases, "HELD_HASHES", 5)
+    monkeypatch.setattr(phrases, "STRETCH", 500)
+    assert pairs.any() and (phrases.frequent(texts, 20, words) == pairs).all()
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     huge = spark.createDataFrame([(999_999_999_999_999,)], "a long").selectExpr("a", "a as n", "a as l", "cast(7 as long) as r")
     found = huge.select(F.expr(phrases.SCORE).alias("score")).first()
