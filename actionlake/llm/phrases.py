@@ -1,7 +1,7 @@
 """Word phrases that occur more often than their parts would by chance.
 
-Three readings of the texts find out, by hashes alone, which words are frequent, then which pairs
-of those, then which triples of such pairs.  The fourth counts the phrases made of those exactly.  Each of its tasks
+Two readings of the texts find out, by hashes alone, which pairs of words are frequent, then which
+triples of such pairs.  The third counts the phrases made of those exactly.  Each of its tasks
 counts in a trie of word ids with hash tables at its leaves.  When the trie is full, its
 largest subtrees leave it as sorted and compressed runs; the runs of all tasks meet by prefix and are added up.
 """
@@ -26,8 +26,11 @@ from actionlake.session import work_dir
 
 #: Bits of the filter that tells the next reading what is frequent: 8 MB, whatever the corpus.
 FILTER_BITS = 1 << 26
+#: A filter that holds everything.
+EVERY = np.full(FILTER_BITS // 8, 255, dtype=np.uint8)
 #: Parts of the filter that are made apart, and bits that tell hashes of the same place in it apart while they are counted.
-PARTS, LAYER_BITS = 2048, 10
+#: With these bits, rare hashes that share a count stay far from frequent even in a corpus so large that it fills the filter.
+PARTS, LAYER_BITS = 4096, 6
 #: Parts, by their first two words, in which the phrases of a group are added up.
 RUN_PARTS = 256
 #: Phrases in a leaf before it bursts, and in a whole trie before subtrees leave it.
@@ -353,12 +356,12 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, absorbed:
     folder = work_dir(spark, "phrases")
     texts = docs.where("text is not null").select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("group"), "text")
 
+    # The words of a frequent pair are frequent too, so they need no reading of their own.
+    pairs = frequent(texts, least, EVERY)
     # No triple is more frequent than its pairs, so only those of frequent pairs are shuffled.
-    words = frequent(texts, least)
-    pairs = frequent(texts, least, words)
-    linked = pairs | frequent(texts, least, words, pairs)
+    linked = pairs | frequent(texts, least, EVERY, pairs)
     # A word outside all frequent pairs is no part of a candidate, so it isn't counted on its own either.
-    count_phrases(texts, least, longest, words & linked, linked).write.parquet(f"{folder}/counts")
+    count_phrases(texts, least, longest, linked, linked).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     total = counts.where("phrase = ''").select("group", F.col("a").alias("n"))
     candidates = counts.where("phrase like '% %'")

@@ -86,6 +86,15 @@ def test_words_outside_frequent_pairs_are_not_counted(spark):
     assert sorted((r.phrase, r.a) for r in found) == [("", 153), ("a", 60), ("a b", 30), ("b", 31), ("d", 31), ("d a", 30)]
 
 
+def test_texts_are_read_for_pairs_and_triples_but_not_for_words_alone(spark, monkeypatch):
+    asked, frequent = [], phrases.frequent
+    monkeypatch.setattr(phrases, "frequent", lambda texts, least, words=None, pairs=None: asked.append((words is None, pairs is None)) or frequent(texts, least, words, pairs))
+    docs = spark.createDataFrame([("a a a. b c. rare", "en")] * 20 + [("b. c b", "en"), (None, "en"), ("b c", None)], "text string, lang string")
+    found = phrases.collocations(docs, least=20).collect()
+    assert asked == [(False, True), (False, False)]
+    assert sorted((r.lang, r.phrase, r.a, r.l, r.r, r.n) for r in found) == [("en", "a a", 40, 60, 60, 123), ("en", "a a a", 20, 60, 40, 123), ("en", "b c", 20, 22, 21, 123)]
+
+
 def test_a_filter_does_not_depend_on_the_hashes_held_at_once(spark, rows, monkeypatch):
     texts = spark.createDataFrame([(t, g or "und") for t, g in rows if t], "text string, group string").repartition(3)
     words = phrases.frequent(texts, 20)
