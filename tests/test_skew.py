@@ -6,6 +6,7 @@ import contextlib
 from pyspark.sql import functions as F
 
 from actionlake.operators import activity as act
+from actionlake.operators import behaviour
 from actionlake.operators import clickstream as cs
 from actionlake.operators import dataflow as flow
 from actionlake.schemas import ACTION_FIELDS, VISIT_ACTION
@@ -110,3 +111,27 @@ def test_page_jumps_across_pieces_match_a_model(spark):
     rates = {(r.from_page, r.to_page): r.rate for r in cs.page_jump_rates(df).collect()}
     visits = collections.Counter(p for _, _, p in rows)
     assert rates == {k: v / visits[k[0]] for k, v in model.items()}
+
+
+def test_payments_of_a_hot_session_are_credited_from_one_scan(spark):
+    k = F.col("id")
+    rows = spark.range(0, 6000, 1, 4).select(
+        F.when(k % 100 != 99, F.when(k % 3 == 0, "hot").otherwise(F.concat(F.lit("s"), (k % 50).cast("string")))).alias("session_id"),
+        F.when(k % 101 != 100, F.format_string("2024-03-01 %02d:%02d:00", (k * 7 % 24), (k * 11 % 60))).alias("action_time"),
+        F.when(k % 5 < 3, k % 4).otherwise(-1).alias("click_category_id"), (k % 17).alias("click_product_id"),
+        F.lit(None).cast("string").alias("order_category_ids"), F.when(k % 5 >= 3, F.when(k % 7 == 0, "").otherwise("1,2,2,9")).alias("pay_category_ids"),
+    )
+    clicks, paid = collections.defaultdict(list), set()
+    for r in rows.collect():
+        if r.session_id and r.action_time:
+            if r.click_category_id != -1:
+                clicks[r.session_id, str(r.click_category_id)].append((r.action_time, r.click_product_id))
+            else:
+                paid |= {(r.session_id, r.action_time, c) for c in r.pay_category_ids.split(",")}
+    expected = {(s, t, c, *max((x for x in clicks[s, c] if x[0] < t), default=(None, None))) for s, t, c in paid}
+    with conf(spark, **SKEW_CONF):
+        out = behaviour.payment_attribution(rows)
+        found = [tuple(r) for r in out.collect()]
+        plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(found) == len(expected) and set(found) == expected
+    assert plan.count("ReusedExchange") == 1 and plan.count("Generate explode") == 1 and "Broadcast" not in plan
