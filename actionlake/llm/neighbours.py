Nearest vectors: look each code byte up once in a block's index

Symptom: op10_multi_index_hashing spent most of its time in Python: 893 CPU seconds a GB, against 171 in the JVM.
Evidence: Each query looked up about 93 values for each of its 8 code bytes, one list after the other. In a block of 17,000 vectors and 2,000 queries, this took 5.8 s of CPU, and scoring what was found took 2.8 s.
Fix: The index keeps what it found for a byte, as one bit a row, and uses it for all queries with that byte. Codes are compared as 64-bit words, and scores are multiplied in place. The rows found and their scores are the same to the last bit.
Effect: at 0.6 GB of input CPU 185 -> 158 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 4953 -> 1964 s, shuffle 6.40 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 63 -> 24 s, peak JVM execution memory of a task 227 -> 227 MB; with hot keys, at 0.6 GB of input CPU 148 -> 132 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -49,22 +49,34 @@ def learn_codes(sample: np.ndarray, nearest: int, rounds: int = 30, wanted: floa
     return codes
 
 
+def _words(codes: np.ndarray) -> np.ndarray:
+    """Codes as 64-bit words, the last one filled up with zeros."""
+    return np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8))).view(np.uint64)
+
+
 class MultiIndex:
     """Codes listed by the value of each of their bytes."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self.rows = [np.argsort(column, kind="stable") for column in codes.T]
-        self.starts = [np.searchsorted(column[rows], np.arange(257)) for column, rows in zip(codes.T, self.rows)]
+        self.words = _words(codes)
+        self.rows = [np.argsort(column, kind="stable").astype(np.int32) for column in codes.T]
+        self.sizes = [np.bincount(column, minlength=256) for column in codes.T]
+        self.probed: dict[tuple[int, int, int], np.ndarray] = {}
+
+    def probe(self, place: int, byte: int, most: int) -> np.ndarray:
+        """A bit for every row, set if its byte at ``place`` differs from ``byte`` in at most ``most`` bits; kept for other codes with that byte."""
+        key = place, byte, most
+        if key not in self.probed:
+            found = np.empty(len(self.words), dtype=bool)
+            found[self.rows[place]] = np.repeat(_ONES[_BYTES ^ np.uint8(byte)] <= most, self.sizes[place])
+            self.probed[key] = np.packbits(found)
+        return self.probed[key]
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """All rows whose code differs in at most ``radius`` bits: of their n bytes, one differs in at most radius / n."""
-        found = np.zeros(len(self.codes), dtype=bool)
-        for byte, rows, starts in zip(code, self.rows, self.starts):
-            for value in np.flatnonzero(_ONES[_BYTES ^ byte] <= radius // len(code)):
-                found[rows[starts[value] : starts[value + 1]]] = True
-        near = np.flatnonzero(found)
-        return near[_ONES[self.codes[near] ^ code].sum(axis=1) <= radius]
+        found = np.bitwise_or.reduce([self.probe(place, byte, radius // len(code)) for place, byte in enumerate(code.tolist())])
+        near = np.flatnonzero(np.unpackbits(found, count=len(self.words)))
+        return near[np.bitwise_count(self.words[near] ^ _words(code[None])).sum(axis=1) <= radius]
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 20, most_sampled: int = 5_000) -> DataFrame:
@@ -101,7 +113,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 20, m
                 near = near[ids[near] != query]
                 if len(near) < nearest:
                     near = np.flatnonzero(ids != query)
-                scores = (values[near] * vector).sum(axis=1)
+                products = values.take(near, axis=0)
+                products *= vector  # in place: a block that is searched whole isn't copied twice
+                scores = products.sum(axis=1)
+                del products
                 if len(near) > nearest:
                     least = np.partition(scores, len(scores) - nearest)[len(scores) - nearest]
                     near, scores = near[scores >= least], scores[scores >= least]

@@ -215,6 +215,18 @@ def test_nearest_vectors_with_copies_and_bad_rows(spark):
     assert neighbours.nearest_vectors(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 2, 8, 11])
+def test_an_index_finds_all_codes_within_a_radius_and_looks_each_byte_up_once(size):
+    codes = np.random.default_rng(5).integers(0, 4, (500, size), dtype=np.uint8) * 37
+    index = neighbours.MultiIndex(codes)
+    for radius in (0, size, 3 * size + 1, 8 * size):
+        for code in codes[:60]:
+            near = [k for k, other in enumerate(codes) if sum(int(a ^ b).bit_count() for a, b in zip(code.tolist(), other.tolist())) <= radius]
+            assert index.within(code, radius).tolist() == near
+    assert len(index.probed) <= 4 * 4 * size
+    assert neighbours.MultiIndex(codes[:0]).within(codes[0], 3).tolist() == []
+
+
 def test_jobs_read_whole_tables(spark, sf001):
     assert jobs.near_duplicate_groups(spark, sf001).count() == spark.read.parquet(f"{sf001}/documents.parquet").count()
     held_out = jobs.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", F.col("lang")), "doc_id").where("held_out and lang is not null")
